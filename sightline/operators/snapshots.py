@@ -51,7 +51,7 @@ def latest_rows(history: DataFrame, key: str = "video_id", ts: str = "_timestamp
     """
     h = _bounded(history, key, ts, lower, upper)
     top = h.select(key, ts).groupBy(key).agg(F.max(ts).alias(ts))
-    return h.join(top, on=[key, ts], how="left_semi")
+    return h.join(top, on=[key, ts], how="left_semi").select(*h.columns)
 
 
 def latest_row(history: DataFrame, key: str = "video_id", ts: str = "_timestamp",
