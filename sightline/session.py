@@ -73,3 +73,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for written intermediate tables."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Only the I/O edges run Python on executors.  When the package is installed
+    on the executors this is harmless; otherwise the package is zipped into the
+    shared checkpoint folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_sightline_shipped", False):
+        return
+    import shutil
+    import uuid
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "pyfiles", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "sightline"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="sightline")
+    sc.addPyFile(archive)
+    sc._sightline_shipped = True
