@@ -313,3 +313,46 @@ def digest_day_over_day(spark: SparkSession, root: str, first_day=None, last_day
               .when(F.col("rank").isNotNull(), "new").otherwise("dropped"))
     return both.select("digest_date", "video_id", status.alias("status"),
                        F.col("rank").cast("int"), F.col("previous_rank").cast("int"))
+
+
+def publish_digest(spark: SparkSession, root: str, out_dir: str, run_date=None,
+                   top_n_rows: int = DEFAULT_TOP_N, transport=None, topic_format: str = "json",
+                   denylist: Sequence[str] | None = None) -> dict[str, str]:
+    """Compute the digest once, publish its topic messages, POST its bodies, keep receipts.
+
+    The digest is written first, and both deliveries read that written table,
+    so the topic and the HTTP endpoint receive the same rows even if a task
+    is retried.  POSTs are at least once; the composite id in each body is
+    the receiver's deduplication key.
+    """
+    import os
+
+    from sightline.sources.remote import post_json
+    from sightline.sources.sinks import write_topic
+
+    _check_top_n(top_n_rows)
+    day_dir = os.path.join(out_dir, "digest", f"run_date={_run_date(run_date).isoformat()}")
+    daily_digest(spark, root, run_date, top_n_rows, denylist).write.mode("overwrite").parquet(day_dir)
+    payloads = digest_payloads(spark.read.parquet(day_dir))
+    topic = payloads.where(F.col("channel") == "topic").select(
+        F.lit("pipe").alias("topic"), F.col("message_key").alias("key"), F.col("body").alias("value"))
+    write_topic(topic, os.path.join(out_dir, "topics"), topic_format)
+    http = payloads.where(F.col("channel") == "http").select(
+        F.get_json_object("body", "$.id").alias("delivery_id"), "body")
+    receipts_dir = os.path.join(out_dir, "receipts")
+    post_json(http, transport, channel="digest").write.mode("append").parquet(receipts_dir)
+    return {"digest": day_dir, "topics": os.path.join(out_dir, "topics"), "receipts": receipts_dir}
+
+
+def write_digest_backfill(spark: SparkSession, root: str, out_dir: str, first_day=None, last_day=None,
+                          top_n_rows: int = DEFAULT_TOP_N,
+                          denylist: Sequence[str] | None = None) -> str:
+    """Write the backfill with one partition per ``digest_date``.
+
+    Dynamic partition overwrite replaces exactly the days being rebuilt, so
+    rerunning a day replaces its partition and leaves the others.
+    """
+    (digest_backfill(spark, root, first_day, last_day, top_n_rows, denylist)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("digest_date").parquet(out_dir))
+    return out_dir
