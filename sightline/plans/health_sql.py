@@ -54,3 +54,37 @@ SELECT day, count(*) AS sightings,
        count(*) FILTER (WHERE id IN (SELECT content_id FROM image_fetches WHERE status = 200)) AS with_image
 FROM s GROUP BY day
 """
+
+PAYLOAD_KEY_INVENTORY_SQL = """
+WITH sp AS (SELECT * FROM search_pages QUALIFY row_number() OVER (
+              PARTITION BY request_id, page_no ORDER BY fetched_at, error IS NOT NULL OR payload IS NULL) = 1),
+mp AS (SELECT * FROM metadata_pages QUALIFY row_number() OVER (
+              PARTITION BY request_id ORDER BY fetched_at, error IS NOT NULL OR payload IS NULL) = 1),
+cp AS (SELECT * FROM comment_pages QUALIFY row_number() OVER (
+              PARTITION BY request_id, page_no ORDER BY fetched_at, error IS NOT NULL OR payload IS NULL) = 1),
+si AS (SELECT unnest(CAST(json_extract(payload, '$.items') AS JSON[])) AS item FROM sp
+       WHERE payload IS NOT NULL AND json_type(payload, '$.items') = 'ARRAY'),
+mi AS (SELECT unnest(CAST(json_extract(payload, '$.items') AS JSON[])) AS item FROM mp
+       WHERE payload IS NOT NULL AND json_type(payload, '$.items') = 'ARRAY'),
+th AS (SELECT unnest(CAST(json_extract(payload, '$.items') AS JSON[])) AS thread FROM cp
+       WHERE payload IS NOT NULL AND json_type(payload, '$.items') = 'ARRAY'),
+cm AS (SELECT json_extract(thread, '$.snippet.topLevelComment') AS c FROM th
+       UNION ALL
+       SELECT unnest(CAST(json_extract(thread, '$.replies.comments') AS JSON[])) FROM th
+       WHERE json_type(thread, '$.replies.comments') = 'ARRAY'),
+parts AS (SELECT * FROM (VALUES ('contentDetails'), ('localizations'), ('snippet'), ('statistics'),
+                                ('status'), ('topicDetails')) t(p)),
+objs AS (
+  SELECT 'search_pages' AS src, 'item' AS obj, item AS j FROM si
+  UNION ALL SELECT 'search_pages', 'item.snippet', json_extract(item, '$.snippet') FROM si
+  UNION ALL SELECT 'metadata_pages', 'item', item FROM mi
+  UNION ALL SELECT 'metadata_pages', 'item.' || p, json_extract(item, '$.' || p) FROM mi, parts
+  UNION ALL SELECT 'comment_pages', 'thread', thread FROM th
+  UNION ALL SELECT 'comment_pages', 'thread.snippet', json_extract(thread, '$.snippet') FROM th
+  UNION ALL SELECT 'comment_pages', 'comment.snippet', json_extract(c, '$.snippet') FROM cm
+  WHERE c IS NOT NULL AND json_type(c) = 'OBJECT'),
+keys AS (SELECT src, obj, j, unnest(json_keys(j)) AS k FROM objs WHERE json_type(j) = 'OBJECT')
+SELECT src AS source, obj AS object, k AS field, count(*) AS objects,
+       count(*) FILTER (WHERE json_type(j, '$."' || k || '"') = 'NULL') AS null_values
+FROM keys GROUP BY ALL
+"""

@@ -16,15 +16,16 @@ from pyspark.sql.types import StructType
 QUOTA_PATTERN = "(?i)quota"
 
 
-def one_landing(pages: DataFrame, keys: Sequence[str], order: Sequence[str] = ("fetched_at",)) -> DataFrame:
-    """Keep one row per landing key: the earliest landing (then a non-error one).
+def one_landing(pages: DataFrame, keys: Sequence[str], order: Sequence[str] = ("fetched_at",),
+                error_flag: str | None = None) -> DataFrame:
+    """Keep one row per landing key: the earliest landing, preferring one without an error.
 
     Repeats of one key are few, so the window shuffles on the key and sorts only
-    a handful of rows per key.
+    a handful of rows per key.  ``error_flag`` names a boolean column that
+    already marks failed landings (for narrowed rows without the raw payload).
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order],
-                                          F.col("error").isNotNull().asc(),
-                                          F.col("payload").isNull().asc())
+    failed = F.col(error_flag) if error_flag else is_error_page()
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order], failed.asc())
     return pages.withColumn("_landing_rank", F.row_number().over(w)) \
         .where(F.col("_landing_rank") == 1).drop("_landing_rank")
 
