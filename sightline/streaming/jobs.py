@@ -60,6 +60,22 @@ def stream_path(path: str) -> str:
     return path
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
+def _use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep keyed streaming state in RocksDB unless the session already chose a provider.
+
+    Per-video and per-key state grows with the data; RocksDB keeps it on local
+    disk with checkpointed snapshots instead of in executor heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _start(df: DataFrame, sink, out_dir: str, name: str, available_now: bool,
            output_mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
@@ -217,6 +233,27 @@ def thumbnail_stream(spark: SparkSession, root: str, owner: str = assets.DEFAULT
     return read_buckets(spark, os.path.join(out, "out", "video_thumbnails")).select(*cols)
 
 
+# --------------------------------------------------------------- decode ----
+
+def start_decode_video_events(spark: SparkSession, root: str, out_dir: str,
+                              available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Broker records -> typed sighting rows (repeats marked) and a quarantine of raw records.
+
+    Records are staged by message key, so every record of a key, and therefore
+    its repeat marking, is recomputed together whichever batch it arrives in.
+    """
+    from sightline.plans.events import decode_rows, undecodable_records
+
+    def compute(records: DataFrame) -> dict[str, DataFrame]:
+        return {"decoded": decode_rows(records).withColumn("_key", F.col("key_text")),
+                "quarantine": undecodable_records(records).withColumn("_key", F.col("key").cast("string"))}
+
+    sink = BucketRecompute(out_dir, "key", compute, {"decoded": "_key", "quarantine": "_key"}, buckets)
+    src = landing_stream(spark, root, "video_events", max_files_per_trigger)
+    return _start(src, sink, out_dir, "decode_video_events", available_now)
+
+
 # -------------------------------------------------------------- forward ----
 
 def forward_rows(decoded: DataFrame, keyword_id: str = "1") -> DataFrame:
@@ -304,6 +341,7 @@ def start_latest_statistics(spark: SparkSession, root: str, out_dir: str,
         coerce_count("like_count").alias("like_count"),
         coerce_count("comment_count").alias("comment_count"))).alias("cur"))
     path = os.path.join(out_dir, "out", "latest_statistics")
+    _use_disk_backed_state(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_max_by_key(batch, path, "video_id", buckets, ["cur"])
@@ -337,6 +375,7 @@ def start_hourly_keyword_sightings(spark: SparkSession, root: str, out_dir: str,
     counts = rows.dropDuplicates(["keyword_id", "window_start", "key_text"]) \
         .groupBy("keyword_id", "window_start").agg(F.count(F.lit(1)).alias("sightings"))
     path = os.path.join(out_dir, "out", "hourly_sightings")
+    _use_disk_backed_state(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_max_by_key(batch, path, ["keyword_id", "window_start"], buckets, ["sightings"])

@@ -107,3 +107,28 @@ def test_current_state_upserts_in_any_order_equal_the_one_shot_table(spark, sf00
     got = history.state_view(spark.read.parquet(os.path.join(state, latest)))
     want = history.video_current_state(spark, sf001)
     assert diff_results(got.toPandas(), want.toPandas()) is None
+
+
+def test_decode_stream_marks_repeats_across_batches(spark, sf001, tmp_path):
+    from sightline.plans import events
+
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = split_landing(spark, sf001, "video_events", root, 3)
+    land(files, root, "video_events")
+    streams.start_decode_video_events(spark, root, out, available_now=True, max_files_per_trigger=1) \
+        .awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "out", "decoded")).select(*events.DECODED_OUTPUT)
+    assert diff_results(got.toPandas(), events.decode_video_events(spark, sf001).toPandas()) is None
+    raw = spark.read.parquet(os.path.join(sf001, "video_events.parquet")).count()
+    quarantined = spark.read.parquet(os.path.join(out, "out", "quarantine")).count()
+    assert quarantined + got.count() == raw
+
+
+def test_compaction_keeps_every_latest_choice(spark, sf001, tmp_path):
+    out = str(tmp_path / "compact")
+    history.compact_histories(spark, sf001, out)
+    before = history.latest_statistics(spark, sf001).toPandas()
+    after = history.latest_statistics(spark, out).toPandas()
+    assert diff_results(after, before) is None
+    counts = {r["table_name"]: r for r in history.history_compaction(spark, out).collect()}
+    assert all(r["rows_before"] == r["rows_after"] for r in counts.values())
