@@ -266,6 +266,11 @@ def composite_key(*cols: Column | str, sep: str = "|") -> Column:
     return F.concat(*items)
 
 
+def pick_thumbnail(thumbnails: Column | str, quality: str = "high") -> Column:
+    """URL of one thumbnail size, or null; no other size is tried."""
+    return _col(thumbnails).getField(quality).getField("url")
+
+
 def watch_url(video_id: Column | str, prefix: str = WATCH_URL_PREFIX) -> Column:
     return F.concat(F.lit(prefix), _col(video_id))
 

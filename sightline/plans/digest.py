@@ -67,11 +67,24 @@ def _run_date(run_date: dt.date | str | None) -> dt.date:
     return run_date
 
 
-def digest_window(run_date: dt.date | str | None = None) -> tuple[int, int]:
-    """Epoch-ms bounds of the day before ``run_date`` (UTC): 00:00:00.000 .. 23:59:59.000."""
+def digest_window(run_date: dt.date | str | None = None, half_open: bool = False,
+                  tz: str = "UTC") -> tuple[int, int]:
+    """Epoch-ms bounds of the day before ``run_date``: 00:00:00.000 .. 23:59:59.000 inclusive.
+
+    ``half_open=True`` ends the window 1 ms before the next midnight instead,
+    so no landing falls between two days.  ``tz`` names the zone whose
+    midnights bound the day.
+    """
+    from zoneinfo import ZoneInfo
+
+    zone = dt.timezone.utc if tz in ("UTC", "Z") else ZoneInfo(tz)
     day = _run_date(run_date) - dt.timedelta(days=1)
-    start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    return start, start + WINDOW_LENGTH_MS
+    start_dt = dt.datetime(day.year, day.month, day.day, tzinfo=zone)
+    nxt = day + dt.timedelta(days=1)
+    next_dt = dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)
+    start = int(start_dt.timestamp() * 1000)
+    end = int(next_dt.timestamp() * 1000) - (1 if half_open else 1000)
+    return start, end
 
 
 def _check_top_n(n: int) -> int:
@@ -90,9 +103,9 @@ class DigestInputs:
     """The three per-video inputs of one digest day, as lazy DataFrames."""
 
     def __init__(self, spark: SparkSession, root: str, run_date=None, as_of: bool = False,
-                 denylist: Sequence[str] | None = None):
+                 denylist: Sequence[str] | None = None, half_open: bool = False, tz: str = "UTC"):
         ensure_utc(spark)
-        self.start, self.end = digest_window(run_date)
+        self.start, self.end = digest_window(run_date, half_open, tz)
         deny = default_denylist() if denylist is None else qualify_topics(denylist)
         upper = self.end if as_of else None
         window = F.col("_timestamp").between(self.start, self.end)
@@ -136,23 +149,27 @@ def finish_digest(ranked: DataFrame) -> DataFrame:
 
 
 def daily_digest(spark: SparkSession, root: str, run_date=None, top_n_rows: int = DEFAULT_TOP_N,
-                 denylist: Sequence[str] | None = None) -> DataFrame:
+                 denylist: Sequence[str] | None = None, half_open: bool = False,
+                 tz: str = "UTC") -> DataFrame:
     """The previous day's ``top_n_rows`` most engaging relevant videos.
 
     A video's latest landing in each history must fall inside the window; a
     video landed again after the window is not in that day's digest.
     """
     _check_top_n(top_n_rows)
-    inputs = DigestInputs(spark, root, run_date, as_of=False, denylist=denylist)
+    inputs = DigestInputs(spark, root, run_date, as_of=False, denylist=denylist,
+                          half_open=half_open, tz=tz)
     return finish_digest(top_n(inputs.candidates(), top_n_rows, rank_order()))
 
 
 def daily_digest_as_of(spark: SparkSession, root: str, run_date=None,
                        top_n_rows: int = DEFAULT_TOP_N,
-                       denylist: Sequence[str] | None = None) -> DataFrame:
+                       denylist: Sequence[str] | None = None, half_open: bool = False,
+                       tz: str = "UTC") -> DataFrame:
     """The digest with every history cut at the window end first, so reruns repeat."""
     _check_top_n(top_n_rows)
-    inputs = DigestInputs(spark, root, run_date, as_of=True, denylist=denylist)
+    inputs = DigestInputs(spark, root, run_date, as_of=True, denylist=denylist,
+                          half_open=half_open, tz=tz)
     return finish_digest(top_n(inputs.candidates(), top_n_rows, rank_order()))
 
 

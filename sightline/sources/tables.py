@@ -50,3 +50,20 @@ def read_history(spark: SparkSession, root: str, name: str,
     if name not in ("video_history", "statistics_history", "topic_history"):
         raise ValueError(f"not a history table: {name}")
     return read_table(spark, root, name, columns)
+
+
+KEYWORD_COLUMNS = ("keyword_id", "keyword", "relevance_language", "region_code", "max_results",
+                   "safe_search", "topic")
+
+
+def read_keywords(spark: SparkSession, source: str, jdbc_options: dict[str, str] | None = None) -> DataFrame:
+    """The keyword dimension's seven columns, from a tables folder or a JDBC table.
+
+    With ``jdbc_options`` (``url``, ``dbtable``, credentials...) ``source`` is
+    ignored and the table is read through Spark's JDBC source; otherwise
+    ``source`` is the folder holding ``search_keywords.parquet``.
+    """
+    if jdbc_options:
+        ensure_utc(spark)
+        return spark.read.format("jdbc").options(**jdbc_options).load().select(*KEYWORD_COLUMNS)
+    return read_table(spark, source, "search_keywords", KEYWORD_COLUMNS)

@@ -60,7 +60,7 @@ def ids(df):
 
 
 def test_seen_again_after_window_leaves_the_day_but_not_the_as_of_digest(spark, tables):
-    # D1: v1 is seen on the 15th and again on the 16th.
+    # v1 is seen on the 15th and again on the 16th.
     v = [video("v1", ms(10)), video("v1", ms(10, 1)), video("v2", ms(11))]
     s = [stat("v1", ms(10)), stat("v1", ms(10, 1)), stat("v2", ms(11))]
     t = [topic("v1", ms(10), [url("Politics")]), topic("v1", ms(10, 1), [url("Politics")]),
@@ -71,7 +71,7 @@ def test_seen_again_after_window_leaves_the_day_but_not_the_as_of_digest(spark,
 
 
 def test_window_bounds_are_inclusive_to_the_last_whole_second(spark, tables):
-    # D2: 00:00:00.000 and 23:59:59.000 are in; 23:59:59.001 is in no window.
+    # 00:00:00.000 and 23:59:59.000 are in; 23:59:59.001 is in no window.
     times = {"a": ms(0), "b": ms(24, extra_ms=-1000), "c": ms(24, extra_ms=-999)}
     v = [video(k, x) for k, x in times.items()]
     s = [stat(k, x) for k, x in times.items()]
@@ -82,7 +82,7 @@ def test_window_bounds_are_inclusive_to_the_last_whole_second(spark, tables):
 
 
 def test_statistics_ties_keep_latest_created_at_and_video_created_at_wins(spark, tables):
-    # D3 and D7: equal landing times; the later created_at is current; output created_at is the video's.
+    # equal landing times; the later created_at is current; output created_at is the video's.
     v = [video("v1", ms(10), created="2026-11-15T09:00:00Z")]
     s = [stat("v1", ms(10), views="5", created="2026-11-15T08:00:00Z", rid="c1"),
          stat("v1", ms(10), views="7", created="2026-11-15T08:30:00Z", rid="c0")]
@@ -102,7 +102,7 @@ def test_statistics_ties_keep_latest_created_at_and_video_created_at_wins(spark,
     ([url("Music") + "/"], True),
 ])
 def test_relevance_needs_one_category_outside_the_denylist(spark, tables, cats, kept):
-    # D4: only wholly denied (or empty) category lists drop a video; a trailing slash is another URL.
+    # only wholly denied (or empty) category lists drop a video; a trailing slash is another URL.
     root = run(tables, [video("v1", ms(10))], [stat("v1", ms(10))], [topic("v1", ms(10), cats)])
     assert ids(digest.daily_digest(spark, root, RUN)) == (["v1"] if kept else [])
 
@@ -111,7 +111,6 @@ def test_relevance_needs_one_category_outside_the_denylist(spark, tables, cats,
     ("12", 12), (" 7 ", 7), ("12.7", 12), ("1e3", 1000), ("-3.9", -3), ("", 0), ("n/a", 0), (None, 0),
 ])
 def test_count_text_coercion(spark, tables, text, value):
-    # D6
     root = run(tables, [video("v1", ms(10))], [stat("v1", ms(10), views=text, likes="0", comments="0")],
                [topic("v1", ms(10), [url("Politics")])])
     row = digest.daily_digest(spark, root, RUN).collect()[0]
@@ -119,14 +118,12 @@ def test_count_text_coercion(spark, tables, text, value):
 
 
 def test_negative_top_n_is_rejected_before_any_output(spark, tables):
-    # D13
     root = run(tables, [video("v1", ms(10))], [stat("v1", ms(10))], [topic("v1", ms(10), [url("Law")])])
     with pytest.raises(ValueError):
         digest.daily_digest(spark, root, RUN, -1)
 
 
 def test_unparseable_published_at_does_not_stop_the_digest(spark, tables):
-    # D13
     root = run(tables, [video("v1", ms(10), published="junk")], [stat("v1", ms(10))],
                [topic("v1", ms(10), [url("Law")])])
     assert ids(digest.daily_digest(spark, root, RUN)) == ["v1"]
@@ -146,7 +143,6 @@ def test_top_n_orders_by_score_then_video_id_and_maps_language_and_topic(spark,
 
 
 def test_digest_payloads_carry_plain_and_composite_ids(spark, tables):
-    # S10 and D14
     root = run(tables, [video("v1", ms(10), sid="s", rid="c", description=None)],
                [stat("v1", ms(10), rid="c")], [topic("v1", ms(10), [url("Law")])])
     rows = {r["channel"]: r for r in digest.digest_publish(spark, root, RUN).collect()}
@@ -182,3 +178,19 @@ def test_digest_plan_is_a_top_n_without_python_or_cartesian_products(spark, sf00
     assert "TakeOrderedAndProject" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_half_open_window_and_zone_option():
+    start, end = digest.digest_window("2026-11-16")
+    assert end - start == 86_399_000
+    start_h, end_h = digest.digest_window("2026-11-16", half_open=True)
+    assert (start_h, end_h - start_h) == (start, 86_399_999)
+    start_z, _ = digest.digest_window("2026-11-16", tz="Europe/Rome")
+    assert start - start_z == 3_600_000
+
+
+def test_half_open_window_keeps_the_last_millisecond(spark, tables):
+    last = ms(24, extra_ms=-1)
+    root = run(tables, [video("z", last)], [stat("z", last)], [topic("z", last, [url("Politics")])])
+    assert ids(digest.daily_digest(spark, root, RUN)) == []
+    assert ids(digest.daily_digest(spark, root, RUN, half_open=True)) == ["z"]

@@ -51,7 +51,7 @@ KW = [("1", "alpha", "en", "US", 50, "none", "Climate Change")]
 
 
 def test_hits_rejects_and_counts(spark, tables):
-    # D9 and A2: no high image -> null image_url; no thumbnails or no videoId -> rejected;
+    # no high image -> null image_url; no thumbnails or no videoId -> rejected;
     # all of them count as responses; a run with no items has no log row.
     pages = [page("r1", 1, [hit("v1", high=False), hit("v2", thumbs=False), hit(None)]),
              page("r2", 1, [])]
@@ -65,7 +65,7 @@ def test_hits_rejects_and_counts(spark, tables):
 
 
 def test_pages_after_an_error_are_not_used_and_quota_defers(spark, tables):
-    # D12: page 1 kept, page 2 fails on quota, page 3 is never used; one deferral.
+    # page 1 kept, page 2 fails on quota, page 3 is never used; one deferral.
     pages = [page("r1", 1, [hit("v1")]), page("r1", 2, error="Quota exceeded for quota metric"),
              page("r1", 3, [hit("v3")]), page("r1", 1, [hit("v1")], fetched=T0 + dt.timedelta(hours=1))]
     root = tables(search_pages=(pages, PAGES), search_keywords=(KW, KEYWORDS),
@@ -90,7 +90,7 @@ def test_quota_resumes_at_the_next_utc_minus_7_midnight(spark, tables, failed, r
 
 
 def test_sighting_ids_are_stable_and_unique(spark, tables):
-    # D15: the same landed input gives the same ids on every run.
+    # the same landed input gives the same ids on every run.
     pages = [page("r1", 1, [hit("v1"), hit("v1"), hit("v2")])]
     root = tables(search_pages=(pages, PAGES), search_keywords=(KW, KEYWORDS))
     a = sorted(r["id"] for r in search.keyword_search_ingest(spark, root).collect())
@@ -131,7 +131,6 @@ def meta_row(rid, items, cid="c1", error=None):
     ("P1M", None), ("PT", None), ("junk", None), ("-PT1S", None), ("P1Y", None),
 ])
 def test_duration_seconds(spark, tables, duration, seconds):
-    # D11
     root = tables(metadata_pages=([meta_row("r1", [meta_item(duration)])], META))
     rows = metadata.content_details(spark, root).collect()
     outcome = {r["part"]: r["outcome"] for r in metadata.metadata_ingest(spark, root).collect()}
@@ -145,7 +144,6 @@ def test_duration_seconds(spark, tables, duration, seconds):
 
 @pytest.mark.parametrize("likes,strict_value", [("3", 3), (None, None), ("absent", "rejected"), ("x", "rejected")])
 def test_statistics_strict_and_lenient(spark, tables, likes, strict_value):
-    # D5
     stats = {"viewCount": "1", "commentCount": "3", "favoriteCount": "0"}
     if likes != "absent":
         stats["likeCount"] = likes
@@ -161,7 +159,7 @@ def test_statistics_strict_and_lenient(spark, tables, likes, strict_value):
 
 
 def test_metadata_outcomes_and_missing_parts(spark, tables):
-    # D9: empty items -> no parts; a missing topicDetails loses only that part; errors are reported.
+    # empty items -> no parts; a missing topicDetails loses only that part; errors are reported.
     rows = [meta_row("r1", []), meta_row("r2", [meta_item(topics=False)], cid="c2"),
             meta_row("r3", None, cid="c3", error="boom")]
     root = tables(metadata_pages=(rows, META))
@@ -173,7 +171,6 @@ def test_metadata_outcomes_and_missing_parts(spark, tables):
 
 
 def test_localization_keys_kept_and_lineage_intact(spark, tables):
-    # D10
     loc = {"id": {"title": "Judul"}, "en-US": {"title": "Title", "description": "D"}}
     root = tables(metadata_pages=([meta_row("r1", [meta_item(loc=loc)])], META))
     rows = {r["language"]: r for r in metadata.video_localizations(spark, root).collect()}
@@ -214,7 +211,7 @@ def cpage(rid, no, threads=None, error=None, cid="c1"):
 
 
 def test_thread_with_two_replies_gives_three_comments_without_author_channel(spark, tables):
-    # U1: a thread without an etag is dropped with its comments.
+    # a thread without an etag is dropped with its comments.
     root = tables(comment_pages=([cpage("r1", 1, [thread("A"), thread("B", etag=False)])], CPAGES))
     threads = comments.comment_threads(spark, root).collect()
     rows = comments.comment_ingest(spark, root).collect()
@@ -267,7 +264,6 @@ def fetch(fid, url, status, content, vid="v1", t=0, itype="snippethq"):
 
 
 def test_same_bytes_store_once_and_manifest_every_download(spark, tables, tmp_path):
-    # J4 and F11
     rows = [fetch("f1", "u1", 200, b"abc"), fetch("f2", "u2", 200, b"abc", vid="v2", t=1),
             fetch("f3", "u3", 404, None)]
     root = tables(image_fetches=(rows, FETCHES), stored_assets=([], STORED))
@@ -314,7 +310,7 @@ def ev(kid, **extra):
 
 
 def test_forward_filter_compares_keyword_id_as_text(spark, tables):
-    # P18 and D14: 1 and "1" pass; "01", 1.0, null and absent do not; absent description is null.
+    # 1 and "1" pass; "01", 1.0, null and absent do not; absent description is null.
     # Values below are made up for the test, including the truncated record.
     rows = [event(1, ev(1, id="a")), event(2, ev("1", id="b")), event(3, ev("01", id="c")),
             event(4, ev(1.0, id="d")), event(5, ev(None, id="e")), event(6, ev("absent", id="f")),
@@ -330,7 +326,6 @@ def test_forward_filter_compares_keyword_id_as_text(spark, tables):
 
 
 def test_thumbnail_plan_defaults(spark, tables):
-    # P14
     rows = [event(1, ev("1", id="a", image_url="http://i/a.jpg")), event(2, ev("1", id="b", image_url="")),
             event(3, ev("1", id="c", image_url=None))]
     root = tables(video_events=(rows, EVENTS))
