@@ -23,8 +23,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     Returns ``(node, component)``.
     """
     checkpoint_root(nodes.sparkSession)
-    e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v"))
-    labels = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_label")).distinct()
+    # Edges and starting labels are materialized once, so no round re-derives them.
+    e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).checkpoint(eager=True)
+    labels = (nodes.select(F.col(node).alias("_n"), F.col(node).alias("_label")).distinct()
+              .checkpoint(eager=True))
     previous = None
     for i in range(max_iterations):
         via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))

@@ -9,16 +9,15 @@ landing with the greatest landing time.  Two shapes are needed:
   join shuffles on the pair, so one key holding a large share of the rows is
   still spread over many tasks by its distinct landing times.
 * ``latest_row`` keeps exactly one row per key, breaking time ties by further
-  columns.  It is one ``max_by`` aggregate whose ordering is the struct of the
-  tie-break columns; the partial aggregate collapses each key to one row per
-  map task before the shuffle, so hot keys never reach a single task whole.
+  columns: the tied rows from ``latest_rows`` are few per key, so a window
+  over them is cheap, and no wide row is ever sorted whole by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,14 +59,17 @@ def latest_row(history: DataFrame, key: str = "video_id", ts: str = "_timestamp"
                upper: int | Column | None = None) -> DataFrame:
     """Exactly one row per key: greatest time, then greatest tie-break columns.
 
-    Row order and repeated rows do not change the result: equal rows are
-    interchangeable, and the ordering struct is total over the chosen columns.
+    The rows at each key's greatest time come from ``latest_rows`` (a narrow
+    hash aggregate joined back on the key and time, which spreads a hot key by
+    its landing times); only those few tied rows are then ordered by the
+    tie-break columns in a window.  Row order and repeated rows do not change
+    the result: equal rows are interchangeable and the ordering is total over
+    the chosen columns.
     """
-    h = _bounded(history, key, ts, lower, upper)
-    cols = [c for c in h.columns if c != key]
-    order = F.struct(*[F.col(c) for c in (ts, *tie_breakers)])
-    picked = h.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in cols]).select(*h.columns)
+    candidates = latest_rows(history, key, ts, lower, upper)
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in tie_breakers])
+    return (candidates.withColumn("_tie_rank", F.row_number().over(w))
+            .where(F.col("_tie_rank") == 1).drop("_tie_rank"))
 
 
 def in_window(df: DataFrame, start_ms: int | Column, end_ms: int | Column,

@@ -34,7 +34,8 @@ def is_error_page(error: str = "error", payload: str = "payload"):
     return F.col(error).isNotNull() | F.col(payload).isNull()
 
 
-def used_pages(pages: DataFrame, run_key: str = "request_id", page_col: str = "page_no") -> DataFrame:
+def used_pages(pages: DataFrame, run_key: str = "request_id", page_col: str = "page_no",
+               error_flag: str | None = None) -> DataFrame:
     """Pages of each run before its first error page (the error page excluded).
 
     The first error page per run is a grouped minimum (partial aggregation, so
@@ -42,7 +43,8 @@ def used_pages(pages: DataFrame, run_key: str = "request_id", page_col: str = "p
     broadcasts that table when its measured size is small and otherwise splits
     skewed runs in a sort-merge join.
     """
-    first_error = (pages.where(is_error_page())
+    failed = F.col(error_flag) if error_flag else is_error_page()
+    first_error = (pages.where(failed)
                    .groupBy(run_key).agg(F.min(page_col).alias("_first_error")))
     joined = pages.join(first_error, run_key, "left")
     return joined.where(F.col("_first_error").isNull() | (F.col(page_col) < F.col("_first_error"))) \

@@ -103,20 +103,20 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
     """Search pages -> videos, searches and rejected hits, recomputed per touched run bucket."""
     keywords = read_table(spark, root, "search_keywords", search.KEYWORD_COLUMNS).cache()
 
-    def compute(pages: DataFrame) -> dict[str, DataFrame]:
-        items = search.search_page_items(pages)
+    def compute(usable: DataFrame) -> dict[str, DataFrame]:
+        items = search.items_of(usable)
         rejected = items.where(F.col("item.id.videoId").isNull()
                                | F.col("item.snippet.thumbnails").isNull())
         return {
-            "videos": search.build_hits(pages, keywords, owner),
-            "searches": search.build_search_log(pages, keywords, owner),
+            "videos": search.hits_of(usable, keywords, owner),
+            "searches": search.log_of(usable, keywords, owner),
             "rejected_hits": rejected.select("request_id", "page_no", "item_index",
                                              F.to_json("item").alias("item")),
         }
 
     sink = BucketRecompute(out_dir, "request_id", compute,
                            {"videos": "search_id", "searches": "id", "rejected_hits": "request_id"},
-                           buckets)
+                           buckets, prepare=lambda pages: search.usable_search_pages(pages).drop("payload"))
     src = landing_stream(spark, root, "search_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "search_ingest", available_now)
 
@@ -136,10 +136,10 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Metadata responses -> part outcomes and the six part tables, per touched sighting bucket."""
 
-    def compute(pages: DataFrame) -> dict[str, DataFrame]:
-        base = metadata.with_lineage(metadata.latest_response_per_sighting(pages), owner)
+    def compute(responses: DataFrame) -> dict[str, DataFrame]:
+        base = metadata.with_lineage(metadata.latest_of(responses), owner)
         return {
-            "outcomes": metadata.part_outcomes(metadata.decoded_responses(pages)),
+            "outcomes": metadata.part_outcomes(responses),
             "video_content_details": metadata.content_details_rows(base),
             "video_statistics": metadata.statistics_rows(base, strict=True),
             "video_localizations": metadata.localization_rows(base),
@@ -150,7 +150,8 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
     keys = {"outcomes": "content_id"}
     keys.update({n: "id" for n in ("video_content_details", "video_statistics", "video_localizations",
                                    "video_topic_details", "video_passthrough")})
-    sink = BucketRecompute(out_dir, "content_id", compute, keys, buckets)
+    sink = BucketRecompute(out_dir, "content_id", compute, keys, buckets,
+                           prepare=metadata.decoded_responses)
     src = landing_stream(spark, root, "metadata_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "metadata_ingest", available_now)
 
@@ -171,16 +172,18 @@ def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Comment pages -> threads, comments and crawl status, per touched sighting bucket."""
 
-    def compute(pages: DataFrame) -> dict[str, DataFrame]:
+    def compute(landed: DataFrame) -> dict[str, DataFrame]:
+        kept = comments.kept_of(comments.threads_of(comments.used_of(landed)))
         return {
-            "video_comments": comments.comment_rows(pages, owner),
-            "video_comment_threads": comments.thread_rows(pages, owner),
-            "crawl_status": comments.crawl_status(pages),
+            "video_comments": comments.comment_rows_of(kept, owner),
+            "video_comment_threads": comments.thread_rows_of(kept, owner),
+            "crawl_status": comments.crawl_status_of(landed),
         }
 
     sink = BucketRecompute(out_dir, "content_id", compute,
                            {"video_comments": "content_id", "video_comment_threads": "content_id",
-                            "crawl_status": "content_id"}, buckets)
+                            "crawl_status": "content_id"}, buckets,
+                           prepare=comments.landed_comment_pages)
     src = landing_stream(spark, root, "comment_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "comment_ingest", available_now)
 
