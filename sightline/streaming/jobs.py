@@ -27,7 +27,6 @@ from sightline.sources.tables import read_table, table_path
 from sightline.streaming.sinks import (
     BucketRecompute,
     merge_max_by_key,
-    overwrite_buckets,
     read_buckets,
 )
 
@@ -208,19 +207,23 @@ def start_thumbnail_ingest(spark: SparkSession, root: str, out_dir: str,
     or by an earlier batch, is never written again.
     """
     store_dir = os.path.join(out_dir, "blobs")
-    manifest_dir = os.path.join(out_dir, "out", "video_thumbnails")
     stored = read_table(spark, root, "stored_assets", ["image_hash"])
 
+    def manifest(staged: DataFrame) -> dict[str, DataFrame]:
+        once = staged.dropDuplicates(["fetch_id"])
+        return {"video_thumbnails": assets.manifest_rows(once, owner, base)}
+
+    manifest_sink = BucketRecompute(out_dir, "fetch_id", manifest, {"video_thumbnails": "fetch_id"},
+                                    buckets)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         ok = assets.successful_fetches(batch)
         known = stored
         if os.path.exists(store_dir):
             known = known.unionByName(spark.read.parquet(store_dir).select("image_hash"))
         fresh = assets.blobs_not_stored(ok, known)
-        blobs = assets.new_blob_rows(batch, fresh)
-        blobs.write.mode("append").parquet(store_dir)
-        manifest = assets.manifest_rows(ok, owner, base)
-        overwrite_buckets(manifest, "fetch_id", buckets, manifest_dir)
+        assets.new_blob_rows(batch, fresh).write.mode("append").parquet(store_dir)
+        manifest_sink(ok, batch_id)
 
     src = landing_stream(spark, root, "image_fetches", max_files_per_trigger)
     return _start(src, sink, out_dir, "thumbnail_ingest", available_now)

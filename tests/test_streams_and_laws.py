@@ -132,3 +132,41 @@ def test_compaction_keeps_every_latest_choice(spark, sf001, tmp_path):
     assert diff_results(after, before) is None
     counts = {r["table_name"]: r for r in history.history_compaction(spark, out).collect()}
     assert all(r["rows_before"] == r["rows_after"] for r in counts.values())
+
+
+def test_thumbnail_stream_stores_each_hash_once_across_batches_and_restarts(spark, sf001, tmp_path):
+    from sightline.plans import assets
+
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = split_landing(spark, sf001, "image_fetches", root, 4)
+    spark.read.parquet(os.path.join(sf001, "stored_assets.parquet")).write.parquet(
+        os.path.join(root, "stored_assets.parquet"))
+    land(files[:2], root, "image_fetches")
+    streams.start_thumbnail_ingest(spark, root, out, available_now=True, max_files_per_trigger=1) \
+        .awaitTermination()
+    land(files[2:], root, "image_fetches")
+    streams.start_thumbnail_ingest(spark, root, out, available_now=True, max_files_per_trigger=1) \
+        .awaitTermination()
+    blobs = spark.read.parquet(os.path.join(out, "blobs"))
+    assert blobs.count() == blobs.select("image_hash").distinct().count()
+    assert blobs.count() == assets.new_assets(spark, sf001).count()
+    manifest = spark.read.parquet(os.path.join(out, "out", "video_thumbnails")).drop("_bucket")
+    assert diff_results(manifest.toPandas(), assets.thumbnail_ingest(spark, sf001).toPandas()) is None
+
+
+def test_forward_stream_replay_delivers_each_key_once(spark, sf001, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = split_landing(spark, sf001, "video_events", root, 3)
+    land(files, root, "video_events")
+    streams.start_video_forward(spark, root, out, available_now=True, max_files_per_trigger=1) \
+        .awaitTermination()
+    commits = sorted(glob.glob(os.path.join(out, "checkpoint", "commits", "[0-9]*")),
+                     key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), "." + os.path.basename(commits[-1]) + ".crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    streams.start_video_forward(spark, root, out, available_now=True).awaitTermination()
+    receipts = spark.read.parquet(os.path.join(out, "receipts"))
+    forwarded = spark.read.parquet(os.path.join(out, "out", "forwarded"))
+    assert receipts.count() == receipts.select("delivery_id").distinct().count() == forwarded.count()
