@@ -15,8 +15,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     ``edges`` links nodes to ``via`` values (e.g. videos to commenters).  Each
     round sends every node's label to its ``via`` values (minimum per value)
     and back (minimum per node); both are partial aggregates, so a ``via``
-    value linked to a large share of nodes is reduced map-side.  Rounds stop
-    when no label changes, which takes about the graph's diameter.  Labels are
+    value linked to a large share of nodes is reduced map-side.  Each round
+    also lets a node take its label's own label (a shortcut along label
+    chains), which cuts the number of rounds well below the diameter on long
+    chains.  Rounds stop when no label changes.  Labels are
     checkpointed to the shared checkpoint folder so lineage stays short and a
     lost executor recomputes at most a few rounds.
 
@@ -31,9 +33,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     for i in range(max_iterations):
         via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
         proposed = e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_p"))
-        updated = (labels.join(proposed, "_n", "left")
-                   .select("_n", F.least("_label", F.coalesce("_p", "_label")).alias("_label"),
-                           (F.col("_p") < F.col("_label")).alias("_changed")))
+        # Shortcut: a node also takes the label of its label (labels are node ids),
+        # so a label travels along label chains, not only one edge pair per round.
+        jumped = labels.select(F.col("_n").alias("_label"), F.col("_label").alias("_j"))
+        updated = (labels.join(proposed, "_n", "left").join(jumped, "_label", "left")
+                   .select("_n", F.least("_label", F.coalesce("_p", "_label"),
+                                         F.coalesce("_j", "_label")).alias("_new"), "_label"))
+        updated = updated.select("_n", F.col("_new").alias("_label"),
+                                 (F.col("_new") < F.col("_label")).alias("_changed"))
         if (i + 1) % checkpoint_every == 0:
             updated = updated.checkpoint(eager=True)
         else:
