@@ -21,9 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bounded(history: DataFrame, key: str, ts: str,
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _bounded(history: DataFrame, key: str | Sequence[str], ts: str,
              lower: int | Column | None, upper: int | Column | None) -> DataFrame:
-    h = history.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    cond = F.col(ts).isNotNull()
+    for k in _keys(key):
+        cond = cond & F.col(k).isNotNull()
+    h = history.where(cond)
     if lower is not None:
         h = h.where(F.col(ts) >= lower)
     if upper is not None:
@@ -38,7 +45,7 @@ def last_seen(history: DataFrame, key: str = "video_id", ts: str = "_timestamp",
     return h.groupBy(key).agg(F.max(ts).alias(alias or ts))
 
 
-def latest_rows(history: DataFrame, key: str = "video_id", ts: str = "_timestamp",
+def latest_rows(history: DataFrame, key: str | Sequence[str] = "video_id", ts: str = "_timestamp",
                 lower: int | Column | None = None,
                 upper: int | Column | None = None) -> DataFrame:
     """Every row whose time equals its key's greatest time.
@@ -48,12 +55,13 @@ def latest_rows(history: DataFrame, key: str = "video_id", ts: str = "_timestamp
     the scan skip old row groups.  ``upper`` bounds history *before* the
     maximum ("as of" semantics), which does change which rows are latest.
     """
-    h = _bounded(history, key, ts, lower, upper)
-    top = h.select(key, ts).groupBy(key).agg(F.max(ts).alias(ts))
-    return h.join(top, on=[key, ts], how="left_semi").select(*h.columns)
+    keys = _keys(key)
+    h = _bounded(history, keys, ts, lower, upper)
+    top = h.select(*keys, ts).groupBy(*keys).agg(F.max(ts).alias(ts))
+    return h.join(top, on=[*keys, ts], how="left_semi").select(*h.columns)
 
 
-def latest_row(history: DataFrame, key: str = "video_id", ts: str = "_timestamp",
+def latest_row(history: DataFrame, key: str | Sequence[str] = "video_id", ts: str = "_timestamp",
                tie_breakers: Sequence[str] = ("created_at", "id"),
                lower: int | Column | None = None,
                upper: int | Column | None = None) -> DataFrame:
@@ -67,7 +75,7 @@ def latest_row(history: DataFrame, key: str = "video_id", ts: str = "_timestamp"
     the chosen columns.
     """
     candidates = latest_rows(history, key, ts, lower, upper)
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in tie_breakers])
+    w = Window.partitionBy(*_keys(key)).orderBy(*[F.col(c).desc() for c in tie_breakers])
     return (candidates.withColumn("_tie_rank", F.row_number().over(w))
             .where(F.col("_tie_rank") == 1).drop("_tie_rank"))
 

@@ -259,17 +259,18 @@ def backfill_candidates(spark: SparkSession, root: str, first_day=None, last_day
             h = h.where(F.col("digest_date") >= F.lit(_run_date(first_day)))
         if last_day is not None:
             h = h.where(F.col("digest_date") <= F.lit(_run_date(last_day)))
-        return h.withColumn("_vd", F.struct("video_id", "digest_date"))
+        return h
 
-    topics = latest_rows(prepared("topic_history", TOPIC_COLUMNS), key="_vd")
+    vd = ["video_id", "digest_date"]
+    topics = latest_rows(prepared("topic_history", TOPIC_COLUMNS), key=vd)
     relevant = (topics.where(has_relevant_category("topic_categories", deny))
                 .select("video_id", "digest_date").distinct())
 
-    stats = latest_row(prepared("statistics_history", STATISTICS_COLUMNS), key="_vd")
+    stats = latest_row(prepared("statistics_history", STATISTICS_COLUMNS), key=vd)
     stats = coerced_counts(stats).select("video_id", "digest_date", "view_count", "like_count",
                                          "comment_count")
     videos = latest_row(prepared("video_history", ("video_id", "id", "search_id", "created_at",
-                                                   "_timestamp")), key="_vd")
+                                                   "_timestamp")), key=vd)
     videos = videos.select("video_id", "digest_date", "id", "search_id")
 
     joined = (stats.join(relevant, ["video_id", "digest_date"], "left_semi")

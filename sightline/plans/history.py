@@ -291,8 +291,8 @@ def topic_category_trends(spark: SparkSession, root: str) -> DataFrame:
     """Videos carrying each topic label per day, from each video's latest rows of the day."""
     t = _h(spark, root, "topic_history", ["video_id", "topic_categories", "_timestamp"])
     t = t.where(F.col("video_id").isNotNull() & F.col("_timestamp").isNotNull())
-    t = t.withColumn("day", epoch_ms_day("_timestamp")).withColumn("_vd", F.struct("video_id", "day"))
-    latest = latest_rows(t, key="_vd")
+    t = t.withColumn("day", epoch_ms_day("_timestamp"))
+    latest = latest_rows(t, key=["video_id", "day"])
     labels = latest.select("day", "video_id", F.explode("topic_categories").alias("url")) \
         .select("day", topic_label("url").alias("label"), "video_id")
     return labels.groupBy("day", "label").agg(F.countDistinct("video_id").alias("videos"))
