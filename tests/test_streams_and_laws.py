@@ -170,3 +170,17 @@ def test_forward_stream_replay_delivers_each_key_once(spark, sf001, tmp_path):
     receipts = spark.read.parquet(os.path.join(out, "receipts"))
     forwarded = spark.read.parquet(os.path.join(out, "out", "forwarded"))
     assert receipts.count() == receipts.select("delivery_id").distinct().count() == forwarded.count()
+
+
+def test_metadata_stream_over_several_batches_equals_batch(spark, sf001, tmp_path):
+    from sightline.plans import metadata
+
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = split_landing(spark, sf001, "metadata_pages", root, 4)
+    land(files, root, "metadata_pages")
+    streams.start_metadata_ingest(spark, root, out, available_now=True, max_files_per_trigger=1) \
+        .awaitTermination()
+    outcomes = spark.read.parquet(os.path.join(out, "out", "outcomes")).drop("_bucket")
+    assert diff_results(outcomes.toPandas(), metadata.metadata_ingest(spark, sf001).toPandas()) is None
+    details = spark.read.parquet(os.path.join(out, "out", "video_content_details")).drop("_bucket")
+    assert diff_results(details.toPandas(), metadata.content_details(spark, sf001).toPandas()) is None
