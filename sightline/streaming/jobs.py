@@ -115,7 +115,7 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
 
     sink = BucketRecompute(out_dir, "request_id", compute,
                            {"videos": "search_id", "searches": "id", "rejected_hits": "request_id"},
-                           buckets, prepare=lambda pages: search.usable_search_pages(pages).drop("payload"))
+                           buckets, prepare=search.usable_search_pages)
     src = landing_stream(spark, root, "search_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "search_ingest", available_now)
 
