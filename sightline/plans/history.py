@@ -30,6 +30,7 @@ from sightline.functions.columns import (
 from sightline.operators.ranking import top_k_per_group
 from sightline.operators.snapshots import latest_row, latest_rows
 from sightline.session import ensure_utc
+from sightline.sources import files
 from sightline.sources.tables import read_history
 
 HISTORIES = ("video_history", "statistics_history", "topic_history")
@@ -196,7 +197,7 @@ def upsert_current_state(spark: SparkSession, state_dir: str, version: str,
     state unchanged.  Returns the path written.
     """
     batch = state_contributions(videos, stats, topics, denylist)
-    versions = sorted(d for d in os.listdir(state_dir)) if os.path.isdir(state_dir) else []
+    versions = [d for d in files.child_names(spark, state_dir) if not d.startswith(("_", "."))]
     if versions:
         old = spark.read.parquet(os.path.join(state_dir, versions[-1]))
         batch = old.unionByName(batch)

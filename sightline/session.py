@@ -77,21 +77,22 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per SparkContext).
+    """Make this package importable by local Python workers (once per SparkContext).
 
-    Only the I/O edges run Python on executors.  When the package is installed
-    on the executors this is harmless; otherwise the package is zipped into the
-    shared checkpoint folder and added with ``addPyFile``.
+    Only the I/O edges run Python on executors.  On a cluster the package is
+    expected to be installed on the executors or passed with ``--py-files``,
+    so nothing is done there.  In local mode the workers may start outside
+    the package's folder, so the package is zipped into a fresh temporary
+    folder of this machine and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_sightline_shipped", False):
+    if getattr(sc, "_sightline_shipped", False) or not sc.master.startswith("local"):
         return
     import shutil
-    import uuid
+    import tempfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="sightline-pyfiles-")
     archive = shutil.make_archive(os.path.join(target, "sightline"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="sightline")
     sc.addPyFile(archive)

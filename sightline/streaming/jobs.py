@@ -22,6 +22,7 @@ from sightline.functions.columns import coerce_count, composite_key, parse_utc_t
 from sightline.plans import assets, comments, metadata, search
 from sightline.plans.events import decode_records, first_per_key
 from sightline.session import ensure_utc, scratch_path
+from sightline.sources import files
 from sightline.sources.remote import post_json
 from sightline.sources.tables import read_table, table_path
 from sightline.streaming.sinks import (
@@ -44,17 +45,17 @@ def landing_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """Path form the file stream source accepts.
 
     A landing table is normally a folder of files and is passed unchanged.  A
     table stored as a single file is given as a one-file glob pattern, since
     the file source treats a plain path as the folder its files live in.
     """
-    if os.path.isfile(path):
+    if files.is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -219,7 +220,7 @@ def start_thumbnail_ingest(spark: SparkSession, root: str, out_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         ok = assets.successful_fetches(batch)
         known = stored
-        if os.path.exists(store_dir):
+        if files.exists(spark, store_dir):
             known = known.unionByName(spark.read.parquet(store_dir).select("image_hash"))
         fresh = assets.blobs_not_stored(ok, known)
         assets.new_blob_rows(batch, fresh).write.mode("append").parquet(store_dir)
@@ -291,7 +292,7 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
         if fwd is None:
             return
         pending = fwd
-        if os.path.exists(receipts_dir):
+        if files.exists(spark_, receipts_dir):
             done = spark_.read.parquet(receipts_dir).select(F.col("delivery_id").alias("id"))
             pending = fwd.join(done, "id", "left_anti")
         body = F.to_json(F.struct("id", *FORWARD_FIELDS), {"ignoreNullFields": "false"})
@@ -321,8 +322,8 @@ def delivery_receipts(spark: SparkSession, root: str, transport=None) -> DataFra
 
     out = _fresh_dir(spark, "video_forward")
     _run(start_video_forward(spark, root, out, transport, available_now=True))
-    forwarded = spark.read.parquet(os.path.join(out, "receipts")) if os.path.exists(
-        os.path.join(out, "receipts")) else None
+    receipts = os.path.join(out, "receipts")
+    forwarded = spark.read.parquet(receipts) if files.exists(spark, receipts) else None
     digest_http = digest_payloads(daily_digest(spark, root)).where(F.col("channel") == "http")
     digest_http = digest_http.select(F.get_json_object("body", "$.id").alias("delivery_id"), "body")
     digest_receipts = post_json(digest_http, transport, channel="digest")
