@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "digest_publish": digest.digest_publish,
     "digest_backfill": digest.digest_backfill,
     "digest_day_over_day": digest.digest_day_over_day,
+    "digest_topic_mix": digest.digest_topic_mix,
     # histories
     "latest_snapshot": history.latest_snapshot,
     "last_seen": history.last_seen,

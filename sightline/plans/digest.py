@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
@@ -270,8 +270,8 @@ def backfill_candidates(spark: SparkSession, root: str, first_day=None, last_day
     stats = coerced_counts(stats).select("video_id", "digest_date", "view_count", "like_count",
                                          "comment_count")
     videos = latest_row(prepared("video_history", ("video_id", "id", "search_id", "created_at",
-                                                   "_timestamp")), key=vd)
-    videos = videos.select("video_id", "digest_date", "id", "search_id")
+                                                   "topic", "_timestamp")), key=vd)
+    videos = videos.select("video_id", "digest_date", "id", "search_id", "topic")
 
     joined = (stats.join(relevant, ["video_id", "digest_date"], "left_semi")
               .join(videos, ["video_id", "digest_date"], "inner"))
@@ -294,6 +294,25 @@ def digest_backfill(spark: SparkSession, root: str, first_day=None, last_day=Non
                          "score", "id", "search_id")
 
 
+def digest_topic_mix(spark: SparkSession, root: str, first_day=None, last_day=None,
+                     top_n_rows: int = DEFAULT_TOP_N,
+                     denylist: Sequence[str] | None = None) -> DataFrame:
+    """Share of each keyword topic among each day's bounded digest rows.
+
+    Shows which topics the relevance filter lets into the ranking.  The topic
+    is the digest's (spaces as underscores) from each ranked video's chosen
+    row; ``share`` is the topic's rows over the day's rows.
+    """
+    _check_top_n(top_n_rows)
+    cands = backfill_candidates(spark, root, first_day, last_day, denylist)
+    ranked = top_k_per_group(cands, ["digest_date"], top_n_rows, rank_order(), "rank")
+    per_topic = ranked.groupBy("digest_date", topic_slug("topic").alias("topic")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    day_total = F.sum("rows").over(Window.partitionBy("digest_date"))
+    return per_topic.select("digest_date", "topic", "rows",
+                            (F.col("rows") / day_total).cast("double").alias("share"))
+
+
 def history_day_span(spark: SparkSession, root: str) -> tuple[dt.date | None, dt.date | None]:
     """First and last UTC day of any landing time in the three histories (one small aggregate)."""
     parts = [read_history(spark, root, n, ["_timestamp"])

@@ -89,7 +89,8 @@ def _per_day_latest(table: str) -> str:
     WHERE x.m BETWEEN b.lo AND b.hi)"""
 
 
-def digest_backfill_sql(top_n: int = 100) -> str:
+def digest_backfill_sql(top_n: int = 100, with_topic: bool = False) -> str:
+    extra = ", topic" if with_topic else ""
     return f"""
 WITH allts AS (SELECT _timestamp FROM video_history UNION ALL SELECT _timestamp FROM statistics_history
                UNION ALL SELECT _timestamp FROM topic_history),
@@ -105,11 +106,11 @@ ls AS (SELECT * FROM {_per_day_latest('statistics_history')}
        QUALIFY row_number() OVER (PARTITION BY day, video_id ORDER BY created_at DESC, id DESC) = 1),
 lv AS (SELECT * FROM {_per_day_latest('video_history')}
        QUALIFY row_number() OVER (PARTITION BY day, video_id ORDER BY created_at DESC, id DESC) = 1),
-c AS (SELECT day, video_id, lv.id, lv.search_id,
+c AS (SELECT day, video_id, lv.id, lv.search_id, lv.topic,
              {coerce_sql('ls.view_count')} + {coerce_sql('ls.like_count')} + {coerce_sql('ls.comment_count')} AS score
       FROM rel JOIN ls USING (day, video_id) JOIN lv USING (day, video_id))
 SELECT day AS digest_date, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, video_id) AS INTEGER) AS rank,
-       video_id, score, id, search_id
+       video_id, score, id, search_id{extra}
 FROM c QUALIFY rank <= {top_n}
 """
 
@@ -132,9 +133,18 @@ WHERE digest_date > span.first_day AND digest_date <= span.last_day
 """
 
 
+def digest_topic_mix_sql(top_n: int = 100) -> str:
+    return f"""
+WITH bf AS ({digest_backfill_sql(top_n, with_topic=True)}),
+t AS (SELECT digest_date, replace(topic, ' ', '_') AS topic, count(*) AS rows FROM bf GROUP BY 1, 2)
+SELECT digest_date, topic, rows, rows / sum(rows) OVER (PARTITION BY digest_date) AS share FROM t
+"""
+
+
 DAILY_DIGEST_SQL = digest_sql()
 DAILY_DIGEST_AS_OF_SQL = digest_sql(as_of=True)
 DIGEST_CANDIDATES_SQL = digest_candidates_sql()
 DIGEST_FUNNEL_SQL = digest_funnel_sql()
 DIGEST_BACKFILL_SQL = digest_backfill_sql()
 DIGEST_DAY_OVER_DAY_SQL = digest_day_over_day_sql()
+DIGEST_TOPIC_MIX_SQL = digest_topic_mix_sql()
