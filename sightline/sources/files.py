@@ -32,3 +32,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds at least one data file (not only markers)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return False
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        name = str(it.next().getPath().getName())
+        if not name.startswith(("_", ".")):
+            return True
+    return False

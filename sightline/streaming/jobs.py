@@ -95,6 +95,12 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _result(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The table a stream wrote, or ``empty`` (same columns, no rows) when it wrote none."""
+    got = read_buckets(spark, path)
+    return got if got is not None else empty
+
+
 # --------------------------------------------------------------- search ----
 
 def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str = search.DEFAULT_OWNER,
@@ -125,7 +131,8 @@ def search_ingest_stream(spark: SparkSession, root: str, owner: str = search.DEF
     """Keyword-search ingestion run as a stream over everything landed; returns the videos table."""
     out = _fresh_dir(spark, "search_ingest")
     _run(start_search_ingest(spark, root, out, owner, available_now=True))
-    return read_buckets(spark, os.path.join(out, "out", "videos")).select(*search.HIT_COLUMNS)
+    empty = search.keyword_search_ingest(spark, root, owner).limit(0)
+    return _result(spark, os.path.join(out, "out", "videos"), empty).select(*search.HIT_COLUMNS)
 
 
 # ------------------------------------------------------------- metadata ----
@@ -160,7 +167,8 @@ def metadata_stream(spark: SparkSession, root: str) -> DataFrame:
     """Metadata ingestion run as a stream; returns the part-outcome table."""
     out = _fresh_dir(spark, "metadata_ingest")
     _run(start_metadata_ingest(spark, root, out, available_now=True))
-    return read_buckets(spark, os.path.join(out, "out", "outcomes")).select(
+    empty = metadata.metadata_ingest(spark, root).limit(0)
+    return _result(spark, os.path.join(out, "out", "outcomes"), empty).select(
         "request_id", "content_id", "video_id", "part", "outcome")
 
 
@@ -192,7 +200,8 @@ def comment_stream(spark: SparkSession, root: str, owner: str = comments.DEFAULT
     """Comment ingestion run as a stream; returns the comments table."""
     out = _fresh_dir(spark, "comment_ingest")
     _run(start_comment_ingest(spark, root, out, owner, available_now=True))
-    return read_buckets(spark, os.path.join(out, "out", "video_comments")).select(*comments.COMMENT_COLUMNS)
+    empty = comments.comment_ingest(spark, root, owner).limit(0)
+    return _result(spark, os.path.join(out, "out", "video_comments"), empty).select(*comments.COMMENT_COLUMNS)
 
 
 # ----------------------------------------------------------- thumbnails ----
@@ -237,7 +246,8 @@ def thumbnail_stream(spark: SparkSession, root: str, owner: str = assets.DEFAULT
     _run(start_thumbnail_ingest(spark, root, out, owner, base, available_now=True))
     cols = ("fetch_id", "id", "search_id", "content_id", "video_id", "data_owner", "created_at",
             "image_type", "image_url", "image_path", "image_hash")
-    return read_buckets(spark, os.path.join(out, "out", "video_thumbnails")).select(*cols)
+    empty = assets.thumbnail_ingest(spark, root, owner, base).limit(0)
+    return _result(spark, os.path.join(out, "out", "video_thumbnails"), empty).select(*cols)
 
 
 # --------------------------------------------------------------- decode ----
@@ -309,7 +319,8 @@ def video_forward_stream(spark: SparkSession, root: str, transport=None) -> Data
     """Forwarded rows for keyword 1 after streaming everything landed."""
     out = _fresh_dir(spark, "video_forward")
     _run(start_video_forward(spark, root, out, transport, available_now=True))
-    return read_buckets(spark, os.path.join(out, "out", "forwarded")).select("id", *FORWARD_FIELDS)
+    empty = forward_rows(decode_records(read_table(spark, root, "video_events").limit(0)))
+    return _result(spark, os.path.join(out, "out", "forwarded"), empty).select("id", *FORWARD_FIELDS)
 
 
 def delivery_receipts(spark: SparkSession, root: str, transport=None) -> DataFrame:
@@ -323,7 +334,7 @@ def delivery_receipts(spark: SparkSession, root: str, transport=None) -> DataFra
     out = _fresh_dir(spark, "video_forward")
     _run(start_video_forward(spark, root, out, transport, available_now=True))
     receipts = os.path.join(out, "receipts")
-    forwarded = spark.read.parquet(receipts) if files.exists(spark, receipts) else None
+    forwarded = spark.read.parquet(receipts) if files.has_data(spark, receipts) else None
     digest_http = digest_payloads(daily_digest(spark, root)).where(F.col("channel") == "http")
     digest_http = digest_http.select(F.get_json_object("body", "$.id").alias("delivery_id"), "body")
     digest_receipts = post_json(digest_http, transport, channel="digest")
@@ -361,6 +372,9 @@ def latest_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _fresh_dir(spark, "latest_statistics")
     _run(start_latest_statistics(spark, root, out, available_now=True))
     t = read_buckets(spark, os.path.join(out, "out", "latest_statistics"))
+    if t is None:
+        t = spark.createDataFrame([], "video_id string, cur struct<_timestamp:bigint,created_at:string,"
+                                      "id:string,view_count:bigint,like_count:bigint,comment_count:bigint>")
     return t.select("video_id", "cur.id", "cur.created_at", "cur._timestamp", "cur.view_count",
                     "cur.like_count", "cur.comment_count")
 
@@ -396,6 +410,8 @@ def hourly_keyword_sightings_stream(spark: SparkSession, root: str) -> DataFrame
     out = _fresh_dir(spark, "hourly_keyword_sightings")
     _run(start_hourly_keyword_sightings(spark, root, out, available_now=True))
     t = read_buckets(spark, os.path.join(out, "out", "hourly_sightings"))
+    if t is None:
+        t = spark.createDataFrame([], "keyword_id string, window_start timestamp, sightings bigint")
     return t.select("keyword_id", "window_start",
                     (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "sightings")

@@ -343,3 +343,12 @@ def test_repeats_by_key_are_marked_and_skipped(spark, tables):
     marks = {r["offset"]: r["is_repeat"] for r in events.decode_video_events(spark, root).collect()}
     assert marks == {1: False, 5: True, 2: False}
     assert events.enrichment_plan(spark, root).count() == 4
+
+
+def test_streams_with_nothing_to_write_return_empty_tables(spark, tables):
+    rows = [event(1, ev("2", id="a")), event(2, ev("01", id="b"))]
+    root = tables(video_events=(rows, EVENTS))
+    got = streams.video_forward_stream(spark, root)
+    assert got.count() == 0
+    assert got.columns == ["id", "video_id", "data_owner", "relevance_language", "title", "description",
+                           "image_url", "video_url", "publish_time", "keyword", "keyword_id"]
