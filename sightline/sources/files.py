@@ -45,3 +45,11 @@ def has_data(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored below ``path`` (0 when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

@@ -32,6 +32,19 @@ from sightline.streaming.sinks import (
 )
 
 DEFAULT_BUCKETS = 64
+# Landed bytes per key bucket when a fresh stream sizes its own bucket count.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+MIN_BUCKETS = 8
+
+
+def buckets_for(spark: SparkSession, root: str, name: str) -> int:
+    """Bucket count for a new stream over table ``name``: about 128 MB of landings per bucket.
+
+    A stream keeps its bucket count for life, so this is only used when a
+    query starts from an empty output folder.
+    """
+    size = files.size_bytes(spark, table_path(root, name))
+    return max(MIN_BUCKETS, -(-size // BYTES_PER_BUCKET))
 
 FORWARD_FIELDS = ("video_id", "data_owner", "relevance_language", "title", "description",
                   "image_url", "video_url", "publish_time", "keyword", "keyword_id")
@@ -130,7 +143,8 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
 def search_ingest_stream(spark: SparkSession, root: str, owner: str = search.DEFAULT_OWNER) -> DataFrame:
     """Keyword-search ingestion run as a stream over everything landed; returns the videos table."""
     out = _fresh_dir(spark, "search_ingest")
-    _run(start_search_ingest(spark, root, out, owner, available_now=True))
+    buckets = buckets_for(spark, root, "search_pages")
+    _run(start_search_ingest(spark, root, out, owner, available_now=True, buckets=buckets))
     empty = search.keyword_search_ingest(spark, root, owner).limit(0)
     return _result(spark, os.path.join(out, "out", "videos"), empty).select(*search.HIT_COLUMNS)
 
@@ -166,7 +180,8 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
 def metadata_stream(spark: SparkSession, root: str) -> DataFrame:
     """Metadata ingestion run as a stream; returns the part-outcome table."""
     out = _fresh_dir(spark, "metadata_ingest")
-    _run(start_metadata_ingest(spark, root, out, available_now=True))
+    buckets = buckets_for(spark, root, "metadata_pages")
+    _run(start_metadata_ingest(spark, root, out, available_now=True, buckets=buckets))
     empty = metadata.metadata_ingest(spark, root).limit(0)
     return _result(spark, os.path.join(out, "out", "outcomes"), empty).select(
         "request_id", "content_id", "video_id", "part", "outcome")
@@ -199,7 +214,8 @@ def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
 def comment_stream(spark: SparkSession, root: str, owner: str = comments.DEFAULT_OWNER) -> DataFrame:
     """Comment ingestion run as a stream; returns the comments table."""
     out = _fresh_dir(spark, "comment_ingest")
-    _run(start_comment_ingest(spark, root, out, owner, available_now=True))
+    buckets = buckets_for(spark, root, "comment_pages")
+    _run(start_comment_ingest(spark, root, out, owner, available_now=True, buckets=buckets))
     empty = comments.comment_ingest(spark, root, owner).limit(0)
     return _result(spark, os.path.join(out, "out", "video_comments"), empty).select(*comments.COMMENT_COLUMNS)
 
@@ -243,7 +259,8 @@ def thumbnail_stream(spark: SparkSession, root: str, owner: str = assets.DEFAULT
                      base: str = assets.DEFAULT_BASE) -> DataFrame:
     """Thumbnail ingestion run as a stream; returns the manifest table."""
     out = _fresh_dir(spark, "thumbnail_ingest")
-    _run(start_thumbnail_ingest(spark, root, out, owner, base, available_now=True))
+    buckets = buckets_for(spark, root, "image_fetches")
+    _run(start_thumbnail_ingest(spark, root, out, owner, base, available_now=True, buckets=buckets))
     cols = ("fetch_id", "id", "search_id", "content_id", "video_id", "data_owner", "created_at",
             "image_type", "image_url", "image_path", "image_hash")
     empty = assets.thumbnail_ingest(spark, root, owner, base).limit(0)
@@ -318,7 +335,8 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
 def video_forward_stream(spark: SparkSession, root: str, transport=None) -> DataFrame:
     """Forwarded rows for keyword 1 after streaming everything landed."""
     out = _fresh_dir(spark, "video_forward")
-    _run(start_video_forward(spark, root, out, transport, available_now=True))
+    buckets = buckets_for(spark, root, "video_events")
+    _run(start_video_forward(spark, root, out, transport, available_now=True, buckets=buckets))
     empty = forward_rows(decode_records(read_table(spark, root, "video_events").limit(0)))
     return _result(spark, os.path.join(out, "out", "forwarded"), empty).select("id", *FORWARD_FIELDS)
 
@@ -332,7 +350,8 @@ def delivery_receipts(spark: SparkSession, root: str, transport=None) -> DataFra
     from sightline.plans.digest import daily_digest, digest_payloads
 
     out = _fresh_dir(spark, "video_forward")
-    _run(start_video_forward(spark, root, out, transport, available_now=True))
+    buckets = buckets_for(spark, root, "video_events")
+    _run(start_video_forward(spark, root, out, transport, available_now=True, buckets=buckets))
     receipts = os.path.join(out, "receipts")
     forwarded = spark.read.parquet(receipts) if files.has_data(spark, receipts) else None
     digest_http = digest_payloads(daily_digest(spark, root)).where(F.col("channel") == "http")
@@ -370,7 +389,8 @@ def start_latest_statistics(spark: SparkSession, root: str, out_dir: str,
 def latest_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current statistics row per video after streaming everything landed."""
     out = _fresh_dir(spark, "latest_statistics")
-    _run(start_latest_statistics(spark, root, out, available_now=True))
+    buckets = buckets_for(spark, root, "statistics_history")
+    _run(start_latest_statistics(spark, root, out, available_now=True, buckets=buckets))
     t = read_buckets(spark, os.path.join(out, "out", "latest_statistics"))
     if t is None:
         t = spark.createDataFrame([], "video_id string, cur struct<_timestamp:bigint,created_at:string,"
@@ -408,7 +428,8 @@ def start_hourly_keyword_sightings(spark: SparkSession, root: str, out_dir: str,
 def hourly_keyword_sightings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly distinct sightings per keyword after streaming everything landed."""
     out = _fresh_dir(spark, "hourly_keyword_sightings")
-    _run(start_hourly_keyword_sightings(spark, root, out, available_now=True))
+    buckets = buckets_for(spark, root, "video_events")
+    _run(start_hourly_keyword_sightings(spark, root, out, available_now=True, buckets=buckets))
     t = read_buckets(spark, os.path.join(out, "out", "hourly_sightings"))
     if t is None:
         t = spark.createDataFrame([], "keyword_id string, window_start timestamp, sightings bigint")
