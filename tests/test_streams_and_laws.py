@@ -184,3 +184,13 @@ def test_metadata_stream_over_several_batches_equals_batch(spark, sf001, tmp_pat
     assert diff_results(outcomes.toPandas(), metadata.metadata_ingest(spark, sf001).toPandas()) is None
     details = spark.read.parquet(os.path.join(out, "out", "video_content_details")).drop("_bucket")
     assert diff_results(details.toPandas(), metadata.content_details(spark, sf001).toPandas()) is None
+
+
+def test_latest_snapshot_lower_bound_at_or_below_chosen_times_changes_nothing(spark, sf001):
+    full = history.latest_snapshot(spark, sf001)
+    lowest = full.agg(F.min("_timestamp")).first()[0]
+    for bound in (lowest, lowest - 86_400_000):
+        bounded = history.latest_snapshot(spark, sf001, lower_ms=bound)
+        assert diff_results(bounded.toPandas(), full.toPandas()) is None
+    above = history.latest_snapshot(spark, sf001, lower_ms=lowest + 1)
+    assert above.count() < full.count()
