@@ -80,6 +80,7 @@ JOBS: dict[str, Job] = {
     "comment_activity_daily": comments.comment_activity_daily,
     "commenter_video_components": comments.commenter_video_components,
     "comment_email_scan": comments.comment_email_scan,
+    "comment_reply_latency": comments.comment_reply_latency,
     # sighting topic and thumbnails
     "decode_video_events": events.decode_video_events,
     "enrichment_plan": events.enrichment_plan,

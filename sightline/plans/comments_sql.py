@@ -126,3 +126,17 @@ reach(video_id, label) AS (
 comp AS (SELECT video_id, min(label) AS component FROM reach GROUP BY 1)
 SELECT video_id, component, count(*) OVER (PARTITION BY component) AS component_videos FROM comp
 """
+
+COMMENT_REPLY_LATENCY_SQL = f"""
+WITH {THREADS_CTE},
+x AS (SELECT thread_id, page_video_id AS video_id, top_level,
+             try_strptime({_s('publishedAt')}, '%Y-%m-%dT%H:%M:%SZ') AS published FROM cm),
+t AS (SELECT thread_id, min(video_id) AS video_id,
+             min(published) FILTER (WHERE top_level) AS top_published_at,
+             min(published) FILTER (WHERE NOT top_level) AS first_reply_at,
+             count(*) FILTER (WHERE NOT top_level) AS replies
+      FROM x GROUP BY 1)
+SELECT thread_id, video_id, top_published_at, first_reply_at,
+       CAST(epoch(first_reply_at) - epoch(top_published_at) AS BIGINT) AS first_reply_s
+FROM t WHERE replies > 0
+"""
