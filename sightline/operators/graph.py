@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph as iterated DataFrame joins."""
+"""Connected components by star contraction, as iterated DataFrame joins."""
 
 from __future__ import annotations
 
@@ -8,50 +8,60 @@ from pyspark.sql import functions as F
 from sightline.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str,
-                         max_iterations: int = 200, checkpoint_every: int = 2) -> DataFrame:
+def _least_neighbour(links: DataFrame) -> DataFrame:
+    """``(_a, _m)``: the least of each ``_a`` and its neighbours ``_b`` (a partial aggregate)."""
+    return links.groupBy("_a").agg(F.min("_b").alias("_m")).select("_a", F.least("_a", "_m").alias("_m"))
+
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Component of every value that occurs in ``links``, named by its least member.
+
+    Two steps alternate until no link changes.  The first points each node's
+    larger neighbours at the least node it knows; the second does the same for
+    its smaller neighbours and the node itself.  Every link then leads from a
+    node to the least node of its component.  Chains shrink by a constant
+    factor or better each time, so the number of rounds grows with the
+    logarithm of the node count, not with the length of the longest path.
+
+    A node with very many links costs no more than others: its least neighbour
+    is a partial aggregate, and the joins have one row per node on one side,
+    so Spark splits a heavy node's links over tasks.  Each round's links are
+    checkpointed to the shared checkpoint folder.
+
+    Links with a null end and links from a node to itself are ignored.
+    Returns ``(node, component)`` with one row per linked node.
+    """
+    checkpoint_root(links.sparkSession)
+    current = (links.select(F.greatest(a, b).alias("_a"), F.least(a, b).alias("_b"))
+               .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("_a") != F.col("_b")))
+               .distinct().checkpoint())
+    before = None
+    while True:
+        both = current.union(current.select(F.col("_b"), F.col("_a")))
+        larger = (both.where("_b > _a").join(_least_neighbour(both), "_a")
+                  .select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct())
+        smaller = larger.join(_least_neighbour(larger), "_a")
+        current = (smaller.select(F.explode(F.array("_a", "_b")).alias("_a"), F.col("_m").alias("_b"))
+                   .where("_a != _b").distinct().checkpoint())
+        state = current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(_a, _b))")).first()
+        if state == before:
+            break
+        before = state
+    labels = current.select(F.col("_a").alias("node"), F.col("_b").alias("component"))
+    return labels.union(labels.select("component", "component").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label every ``node`` with the least node id reachable through shared ``via`` values.
 
-    ``edges`` links nodes to ``via`` values (e.g. videos to commenters).  Each
-    round sends every node's label to its ``via`` values (minimum per value)
-    and back (minimum per node); both are partial aggregates, so a ``via``
-    value linked to a large share of nodes is reduced map-side.  Each round
-    also lets a node take its label's own label (a shortcut along label
-    chains), which cuts the number of rounds well below the diameter on long
-    chains.  Rounds stop when no label changes.  Labels are
-    checkpointed to the shared checkpoint folder so lineage stays short and a
-    lost executor recomputes at most a few rounds.
+    ``edges`` links nodes to ``via`` values (e.g. videos to commenters).  Nodes
+    that share a value are linked through the least of them, so a value with
+    many nodes gives as many links as it has nodes, never all their pairs.
 
     Returns ``(node, component)``.
     """
-    checkpoint_root(nodes.sparkSession)
-    # Edges and starting labels are materialized once, so no round re-derives them.
-    e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).checkpoint(eager=True)
-    labels = (nodes.select(F.col(node).alias("_n"), F.col(node).alias("_label")).distinct()
-              .checkpoint(eager=True))
-    previous = None
-    for i in range(max_iterations):
-        via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
-        proposed = e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_p"))
-        # Shortcut: a node also takes the label of its label (labels are node ids),
-        # so a label travels along label chains, not only one edge pair per round.
-        jumped = labels.select(F.col("_n").alias("_label"), F.col("_label").alias("_j"))
-        updated = (labels.join(proposed, "_n", "left").join(jumped, "_label", "left")
-                   .select("_n", F.least("_label", F.coalesce("_p", "_label"),
-                                         F.coalesce("_j", "_label")).alias("_new"), "_label"))
-        updated = updated.select("_n", F.col("_new").alias("_label"),
-                                 (F.col("_new") < F.col("_label")).alias("_changed"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("_changed")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("_n", "_label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+    e = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull())
+    links = e.join(e.groupBy(via).agg(F.min(node).alias("_hub")), via).select(node, "_hub")
+    found = link_components(links, node, "_hub").select(F.col("node").alias(node), "component")
+    return (nodes.select(node).distinct().join(found, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
