@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.session import checkpoint_root
+
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """Global top ``n``; planned as ``TakeOrderedAndProject`` (per-task top-n, then a merge)."""
@@ -35,14 +37,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
     Rows are range-partitioned on the ordering (balanced by sampling), numbered
     inside each range, and shifted by the row count of all earlier ranges.  The
-    offset table has one row per range partition, so broadcasting it is bounded
-    by the partition count, not by the data.  ``order`` must be total for the
-    numbering to be deterministic.
+    ranges are checkpointed first: sampling may choose other boundaries each
+    time, and counts and numbers must come from the same ones.  The offset
+    table has one row per range partition, so broadcasting it is bounded by the
+    partition count, not by the data.  ``order`` must be total for the numbering
+    to be deterministic.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order)
-              .withColumn("_range_part", F.spark_partition_id()))
+              .withColumn("_range_part", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local_rank", F.row_number().over(Window.partitionBy("_range_part").orderBy(*order)))
     sizes = ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -51,5 +56,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         (F.sum("_n").over(Window.orderBy("_range_part")
                           .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_range_part")
-            .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_rank")).cast("int"))
+            .withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_rank"))
             .drop("_range_part", "_local_rank", "_offset"))

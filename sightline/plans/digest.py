@@ -179,7 +179,7 @@ def digest_candidates(spark: SparkSession, root: str, run_date=None,
     inputs = DigestInputs(spark, root, run_date, as_of=False, denylist=denylist)
     cands = inputs.candidates().select("video_id", "id", "search_id", "view_count", "like_count",
                                        "comment_count", "score")
-    return global_rank(cands, rank_order(), "rank")
+    return global_rank(cands, rank_order(), "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def digest_funnel(spark: SparkSession, root: str, run_date=None, top_n_rows: int = DEFAULT_TOP_N,
