@@ -68,7 +68,6 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket: int = BUCKET) ->
     ``bucket`` members is first split by masks over the bits that its members
     do not yet share; after three such steps at most seven bits are left.
     """
-    spark = distinct.sparkSession
     rows = distinct.select("fingerprint", F.lit(0).cast("long").alias("parent"))
     parents, links = [0], []
     pair_type = "array<struct<a:long,b:long>>"
@@ -79,10 +78,11 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket: int = BUCKET) ->
             yield batch.map(lambda m: [{"a": a, "b": b} for a, b in _spanning_links(m, radius)])
 
     while parents:
-        masks = [(_signed(p), _signed(m)) for p in parents for m in covering_masks(radius, p)]
-        table = spark.createDataFrame(masks, "parent long, mask long")
-        placed = rows.join(F.broadcast(table), "parent").select(
-            "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+        long = lambda x: F.lit(_signed(x)).cast("long")
+        masks = F.create_map(*[c for p in parents for c in (
+            long(p), F.array(*[long(m) for m in covering_masks(radius, p)]))])
+        placed = rows.select("fingerprint", F.explode(masks[F.col("parent")]).alias("mask")).select(
+            "*", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
         sizes = materialize(placed.groupBy("mask", "key").agg(
             F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
             .where("n > 1"))
