@@ -19,7 +19,7 @@ from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
 #: Training rows of each label, and characters taken of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 800, 6_000
+SAMPLE_ROWS, SAMPLE_CHARS = 1_600, 6_000
 ACCEPT = 0.7
 TAPS, STRIDE, DEPTH, FILTERS = 8, 4, 6, 24
 HALF = 128  # bytes in half a chunk
