@@ -62,7 +62,7 @@ def _counts(texts: DataFrame, code, code_name: str) -> DataFrame:
 def _losses(counts: np.ndarray, scale: float) -> np.ndarray:
     """Loss in bits of each word after each other, from square pair counts."""
     counts = counts * np.float32(scale)
-    single = counts.sum(0) + 1
+    single = counts.sum(0, dtype=np.float64) + 1
     single /= single.sum()
     counts += np.float32(PRIOR) * single.astype(np.float32)
     counts /= counts.sum(1, keepdims=True)
@@ -76,7 +76,7 @@ class MatchedModels:
         self.vocabulary, size = vocabulary, len(vocabulary) + 1
         square = np.zeros((2, size * size), np.float32)
         square[0][pairs], square[1][pairs] = target, background
-        match = target.sum() / max(background.sum(), 1)
+        match = target.sum(dtype=np.float64) / max(background.sum(dtype=np.float64), 1)
         self.target = _losses(square[0].reshape(size, size), 1.0).reshape(-1)
         self.background = _losses(square[1].reshape(size, size), match).reshape(-1)
 
@@ -92,7 +92,9 @@ def train(target: DataFrame, background: DataFrame, vocabulary: int = VOCABULARY
     ranked = top_n(_counts(both, lambda w: w.hashes, "word"), vocabulary,
                    [(F.col("target") + F.col("background")).desc(), F.col("word")])
     known = np.sort(ranked.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
-    pairs = _counts(both, lambda w: _pairs(w, known), "pair").toPandas()
+    # 12 bytes a pair; the losses are single precision anyway.
+    pairs = _counts(both, lambda w: _pairs(w, known), "pair").select(
+        F.col("pair").cast("int"), F.col("target").cast("float"), F.col("background").cast("float")).toArrow()
     return MatchedModels(known, *(pairs[c].to_numpy() for c in ("pair", "target", "background")))
 
 
