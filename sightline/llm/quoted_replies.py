@@ -51,21 +51,23 @@ def find_parents(messages: DataFrame) -> DataFrame:
 def _threads(messages: DataFrame) -> DataFrame:
     """``(scope, message_id, parent_id, thread_id, depth)``: follow parents to the first message.
 
-    Every round doubles the distance that each message has looked back, so a
-    chain of a million replies takes twenty.
+    Every round doubles the distance that a message has looked back, so a chain
+    of a million replies takes twenty.  Messages that have found their first
+    one take no part in later rounds.
     """
-    at = materialize(messages.select(*_ID).distinct().join(find_parents(messages), _ID, "left").select(
+    start = materialize(messages.select(*_ID).distinct().join(find_parents(messages), _ID, "left").select(
         *_ID, "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
-        F.col("parent_id").isNotNull().cast("long").alias("depth")))
-    while True:
-        above = at.select("scope", F.col("message_id").alias("thread_id"), F.col("thread_id").alias("_up"),
-                          F.col("depth").alias("_more"))
-        further = materialize(at.join(above, ["scope", "thread_id"]).select(
-            *_ID, "parent_id", F.col("_up").alias("thread_id"), (F.col("depth") + F.col("_more")).alias("depth"),
-            (F.col("_more") > 0).alias("moved")))
-        at = further.drop("moved")
-        if further.where("moved").isEmpty():
-            return at
+        F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNull().alias("found")))
+    settled, looking = start.where("found"), start.where("not found")
+    while not looking.isEmpty():
+        above = settled.union(looking).select(
+            "scope", F.col("message_id").alias("thread_id"), F.col("thread_id").alias("_first"),
+            F.col("depth").alias("_more"), F.col("found").alias("_found"))
+        further = materialize(looking.drop("found").join(above, ["scope", "thread_id"]).select(
+            *_ID, "parent_id", F.col("_first").alias("thread_id"), (F.col("depth") + F.col("_more")).alias("depth"),
+            F.col("_found").alias("found")))
+        settled, looking = settled.union(further.where("found")), further.where("not found")
+    return settled.drop("found")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
