@@ -4,13 +4,14 @@ A history holds many landings per key; the current state of a key is the
 landing with the greatest landing time.  Two shapes are needed:
 
 * ``latest_rows`` keeps *every* row at the key's greatest time (ties and
-  stored repeats included).  It is a grouped maximum joined back on
-  ``(key, time)``: the maximum is a partial (map-side) aggregate, and the
-  join shuffles on the pair, so one key holding a large share of the rows is
-  still spread over many tasks by its distinct landing times.
+  stored repeats included).
 * ``latest_row`` keeps exactly one row per key, breaking time ties by further
-  columns: the tied rows from ``latest_rows`` are few per key, so a window
-  over them is cheap, and no wide row is ever sorted whole by key.
+  columns.
+
+Both rank each key's rows by time in a window and keep the first rank.  Spark
+applies that limit in every task before the shuffle (``WindowGroupLimit``), so
+a key with a large share of the history sends only its latest rows, and the
+history is read once.
 """
 
 from __future__ import annotations
@@ -55,10 +56,9 @@ def latest_rows(history: DataFrame, key: str | Sequence[str] = "video_id", ts: s
     the scan skip old row groups.  ``upper`` bounds history *before* the
     maximum ("as of" semantics), which does change which rows are latest.
     """
-    keys = _keys(key)
-    h = _bounded(history, keys, ts, lower, upper)
-    top = h.select(*keys, ts).groupBy(*keys).agg(F.max(ts).alias(ts))
-    return h.join(top, on=[*keys, ts], how="left_semi").select(*h.columns)
+    h = _bounded(history, key, ts, lower, upper)
+    w = Window.partitionBy(*_keys(key)).orderBy(F.col(ts).desc())
+    return h.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_row(history: DataFrame, key: str | Sequence[str] = "video_id", ts: str = "_timestamp",
@@ -67,17 +67,12 @@ def latest_row(history: DataFrame, key: str | Sequence[str] = "video_id", ts: st
                upper: int | Column | None = None) -> DataFrame:
     """Exactly one row per key: greatest time, then greatest tie-break columns.
 
-    The rows at each key's greatest time come from ``latest_rows`` (a narrow
-    hash aggregate joined back on the key and time, which spreads a hot key by
-    its landing times); only those few tied rows are then ordered by the
-    tie-break columns in a window.  Row order and repeated rows do not change
-    the result: equal rows are interchangeable and the ordering is total over
-    the chosen columns.
+    Row order and repeated rows do not change the result: equal rows are
+    interchangeable and the ordering is total over the chosen columns.
     """
-    candidates = latest_rows(history, key, ts, lower, upper)
-    w = Window.partitionBy(*_keys(key)).orderBy(*[F.col(c).desc() for c in tie_breakers])
-    return (candidates.withColumn("_tie_rank", F.row_number().over(w))
-            .where(F.col("_tie_rank") == 1).drop("_tie_rank"))
+    h = _bounded(history, key, ts, lower, upper)
+    w = Window.partitionBy(*_keys(key)).orderBy(*[F.col(c).desc() for c in (ts, *tie_breakers)])
+    return h.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def in_window(df: DataFrame, start_ms: int | Column, end_ms: int | Column,

@@ -30,7 +30,8 @@ from sightline.functions.columns import (
     qualify_topics,
     topic_slug,
 )
-from sightline.operators.ranking import global_rank, top_k_per_group, top_n
+from sightline.operators.ranking import global_rank, top_k_per_group
+from sightline.operators.ranking import top_n as first_rows
 from sightline.operators.snapshots import latest_row, latest_rows
 from sightline.session import ensure_utc
 from sightline.sources.tables import read_history
@@ -87,6 +88,11 @@ def digest_window(run_date: dt.date | str | None = None, half_open: bool = False
     return start, end
 
 
+def _start_ms(day: dt.date) -> int:
+    """Epoch ms of the day's first moment in UTC."""
+    return digest_window(day + dt.timedelta(days=1))[0]
+
+
 def _check_top_n(n: int) -> int:
     if n is None or isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"top_n must be a non-negative integer, got {n!r}")
@@ -148,29 +154,29 @@ def finish_digest(ranked: DataFrame) -> DataFrame:
     return out.select(*DIGEST_COLUMNS)
 
 
-def daily_digest(spark: SparkSession, root: str, run_date=None, top_n_rows: int = DEFAULT_TOP_N,
+def daily_digest(spark: SparkSession, root: str, run_date=None, top_n: int = DEFAULT_TOP_N,
                  denylist: Sequence[str] | None = None, half_open: bool = False,
                  tz: str = "UTC") -> DataFrame:
-    """The previous day's ``top_n_rows`` most engaging relevant videos.
+    """The previous day's ``top_n`` most engaging relevant videos.
 
     A video's latest landing in each history must fall inside the window; a
     video landed again after the window is not in that day's digest.
     """
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     inputs = DigestInputs(spark, root, run_date, as_of=False, denylist=denylist,
                           half_open=half_open, tz=tz)
-    return finish_digest(top_n(inputs.candidates(), top_n_rows, rank_order()))
+    return finish_digest(first_rows(inputs.candidates(), top_n, rank_order()))
 
 
 def daily_digest_as_of(spark: SparkSession, root: str, run_date=None,
-                       top_n_rows: int = DEFAULT_TOP_N,
+                       top_n: int = DEFAULT_TOP_N,
                        denylist: Sequence[str] | None = None, half_open: bool = False,
                        tz: str = "UTC") -> DataFrame:
     """The digest with every history cut at the window end first, so reruns repeat."""
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     inputs = DigestInputs(spark, root, run_date, as_of=True, denylist=denylist,
                           half_open=half_open, tz=tz)
-    return finish_digest(top_n(inputs.candidates(), top_n_rows, rank_order()))
+    return finish_digest(first_rows(inputs.candidates(), top_n, rank_order()))
 
 
 def digest_candidates(spark: SparkSession, root: str, run_date=None,
@@ -182,10 +188,10 @@ def digest_candidates(spark: SparkSession, root: str, run_date=None,
     return global_rank(cands, rank_order(), "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
-def digest_funnel(spark: SparkSession, root: str, run_date=None, top_n_rows: int = DEFAULT_TOP_N,
+def digest_funnel(spark: SparkSession, root: str, run_date=None, top_n: int = DEFAULT_TOP_N,
                   denylist: Sequence[str] | None = None) -> DataFrame:
     """Distinct videos surviving each digest stage: relevant, engaged, joined, sent."""
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     inputs = DigestInputs(spark, root, run_date, as_of=False, denylist=denylist)
     flags = (inputs.relevant
              .join(inputs.statistics.select("video_id", F.lit(True).alias("_s")), "video_id", "left")
@@ -199,18 +205,18 @@ def digest_funnel(spark: SparkSession, root: str, run_date=None, top_n_rows: int
         F.struct(F.lit("engaged").alias("stage"), F.col("engaged").alias("rows")),
         F.struct(F.lit("joined").alias("stage"), F.col("joined").alias("rows")),
         F.struct(F.lit("sent").alias("stage"),
-                 F.least(F.col("joined"), F.lit(top_n_rows).cast("bigint")).alias("rows")),
+                 F.least(F.col("joined"), F.lit(top_n).cast("bigint")).alias("rows")),
     )).alias("s")).select("s.stage", "s.rows")
 
 
-def digest_publish(spark: SparkSession, root: str, run_date=None, top_n_rows: int = DEFAULT_TOP_N,
+def digest_publish(spark: SparkSession, root: str, run_date=None, top_n: int = DEFAULT_TOP_N,
                    denylist: Sequence[str] | None = None) -> DataFrame:
     """Two messages per digest row: the topic message and the HTTP body.
 
     The topic body keeps the plain sighting ``id`` and is keyed ``search_id|id``;
     the HTTP body carries the composite id.  Nulls are written as JSON null.
     """
-    digest = daily_digest(spark, root, run_date, top_n_rows, denylist)
+    digest = daily_digest(spark, root, run_date, top_n, denylist)
     return digest_payloads(digest)
 
 
@@ -255,10 +261,13 @@ def backfill_candidates(spark: SparkSession, root: str, first_day=None, last_day
             F.col("video_id").isNotNull() & F.col("_timestamp").isNotNull())
         h = h.withColumn("digest_date", _day_window_col(F.col("_timestamp")))
         h = h.where(F.col("digest_date").isNotNull())
+        # The day is computed, so only a plain range on the landing time reaches the reader.
         if first_day is not None:
-            h = h.where(F.col("digest_date") >= F.lit(_run_date(first_day)))
+            h = h.where((F.col("digest_date") >= F.lit(_run_date(first_day)))
+                        & (F.col("_timestamp") >= _start_ms(_run_date(first_day))))
         if last_day is not None:
-            h = h.where(F.col("digest_date") <= F.lit(_run_date(last_day)))
+            h = h.where((F.col("digest_date") <= F.lit(_run_date(last_day)))
+                        & (F.col("_timestamp") < _start_ms(_run_date(last_day) + dt.timedelta(days=1))))
         return h
 
     vd = ["video_id", "digest_date"]
@@ -280,22 +289,22 @@ def backfill_candidates(spark: SparkSession, root: str, first_day=None, last_day
 
 
 def digest_backfill(spark: SparkSession, root: str, first_day=None, last_day=None,
-                    top_n_rows: int = DEFAULT_TOP_N,
+                    top_n: int = DEFAULT_TOP_N,
                     denylist: Sequence[str] | None = None) -> DataFrame:
     """The bounded digest of every day in ``[first_day, last_day]``, ranked per day.
 
     ``digest_date`` is the day the digest covers (its run date minus one).
     Default bounds are the first and last UTC day of any landing, i.e. no bound.
     """
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     cands = backfill_candidates(spark, root, first_day, last_day, denylist)
-    ranked = top_k_per_group(cands, ["digest_date"], top_n_rows, rank_order(), "rank")
+    ranked = top_k_per_group(cands, ["digest_date"], top_n, rank_order(), "rank")
     return ranked.select("digest_date", F.col("rank").cast("int").alias("rank"), "video_id",
                          "score", "id", "search_id")
 
 
 def digest_topic_mix(spark: SparkSession, root: str, first_day=None, last_day=None,
-                     top_n_rows: int = DEFAULT_TOP_N,
+                     top_n: int = DEFAULT_TOP_N,
                      denylist: Sequence[str] | None = None) -> DataFrame:
     """Share of each keyword topic among each day's bounded digest rows.
 
@@ -303,9 +312,9 @@ def digest_topic_mix(spark: SparkSession, root: str, first_day=None, last_day=No
     is the digest's (spaces as underscores) from each ranked video's chosen
     row; ``share`` is the topic's rows over the day's rows.
     """
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     cands = backfill_candidates(spark, root, first_day, last_day, denylist)
-    ranked = top_k_per_group(cands, ["digest_date"], top_n_rows, rank_order(), "rank")
+    ranked = top_k_per_group(cands, ["digest_date"], top_n, rank_order(), "rank")
     per_topic = ranked.groupBy("digest_date", topic_slug("topic").alias("topic")).agg(
         F.count(F.lit(1)).alias("rows"))
     day_total = F.sum("rows").over(Window.partitionBy("digest_date"))
@@ -329,7 +338,7 @@ def _utc_day(ms: int) -> dt.date:
 
 
 def digest_day_over_day(spark: SparkSession, root: str, first_day=None, last_day=None,
-                        top_n_rows: int = DEFAULT_TOP_N,
+                        top_n: int = DEFAULT_TOP_N,
                         denylist: Sequence[str] | None = None) -> DataFrame:
     """Per day after the first: videos new to, staying in or dropped from the bounded digest."""
     if first_day is None or last_day is None:
@@ -340,7 +349,7 @@ def digest_day_over_day(spark: SparkSession, root: str, first_day=None, last_day
         return spark.createDataFrame([], "digest_date date, video_id string, status string, "
                                          "rank int, previous_rank int")
     first, last = _run_date(first_day), _run_date(last_day)
-    bf = digest_backfill(spark, root, first, last, top_n_rows, denylist).select(
+    bf = digest_backfill(spark, root, first, last, top_n, denylist).select(
         "digest_date", "video_id", "rank")
     prev = bf.select(F.date_add("digest_date", 1).alias("digest_date"), "video_id",
                      F.col("rank").alias("previous_rank"))
@@ -353,7 +362,7 @@ def digest_day_over_day(spark: SparkSession, root: str, first_day=None, last_day
 
 
 def publish_digest(spark: SparkSession, root: str, out_dir: str, run_date=None,
-                   top_n_rows: int = DEFAULT_TOP_N, transport=None, topic_format: str = "json",
+                   top_n: int = DEFAULT_TOP_N, transport=None, topic_format: str = "json",
                    denylist: Sequence[str] | None = None) -> dict[str, str]:
     """Compute the digest once, publish its topic messages, POST its bodies, keep receipts.
 
@@ -367,9 +376,9 @@ def publish_digest(spark: SparkSession, root: str, out_dir: str, run_date=None,
     from sightline.sources.remote import post_json
     from sightline.sources.sinks import write_topic
 
-    _check_top_n(top_n_rows)
+    _check_top_n(top_n)
     day_dir = os.path.join(out_dir, "digest", f"run_date={_run_date(run_date).isoformat()}")
-    daily_digest(spark, root, run_date, top_n_rows, denylist).write.mode("overwrite").parquet(day_dir)
+    daily_digest(spark, root, run_date, top_n, denylist).write.mode("overwrite").parquet(day_dir)
     payloads = digest_payloads(spark.read.parquet(day_dir))
     topic = payloads.where(F.col("channel") == "topic").select(
         F.lit("pipe").alias("topic"), F.col("message_key").alias("key"), F.col("body").alias("value"))
@@ -382,14 +391,14 @@ def publish_digest(spark: SparkSession, root: str, out_dir: str, run_date=None,
 
 
 def write_digest_backfill(spark: SparkSession, root: str, out_dir: str, first_day=None, last_day=None,
-                          top_n_rows: int = DEFAULT_TOP_N,
+                          top_n: int = DEFAULT_TOP_N,
                           denylist: Sequence[str] | None = None) -> str:
     """Write the backfill with one partition per ``digest_date``.
 
     Dynamic partition overwrite replaces exactly the days being rebuilt, so
     rerunning a day replaces its partition and leaves the others.
     """
-    (digest_backfill(spark, root, first_day, last_day, top_n_rows, denylist)
+    (digest_backfill(spark, root, first_day, last_day, top_n, denylist)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("digest_date").parquet(out_dir))
     return out_dir

@@ -218,7 +218,7 @@ def history_compaction(spark: SparkSession, root: str) -> DataFrame:
     for name in HISTORIES:
         h = _h(spark, root, name)
         groups = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(groups.agg(F.sum("_n").cast("bigint").alias("rows_before"),
+        parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_before"),
                                 F.count(F.lit(1)).alias("rows_after"))
                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -347,7 +347,7 @@ def keyword_overlap(spark: SparkSession, root: str) -> DataFrame:
     sets = kv.groupBy("video_id").agg(F.array_sort(F.collect_set("keyword_id")).alias("ks"))
     weighted = sets.where(F.size("ks") >= 2).groupBy("ks").agg(F.count(F.lit(1)).alias("w"))
     a = weighted.select("ks", "w", F.posexplode("ks").alias("i", "keyword_a"))
-    pairs = a.select("w", "keyword_a", F.explode(F.slice("ks", F.col("i") + 2, F.lit(1_000_000)))
+    pairs = a.select("w", "keyword_a", F.explode(F.slice("ks", F.col("i") + 2, F.size("ks")))
                      .alias("keyword_b"))
     shared = pairs.groupBy("keyword_a", "keyword_b").agg(F.sum("w").alias("shared"))
     sa = sizes.select(F.col("keyword_id").alias("keyword_a"), F.col("n").alias("na"))
