@@ -7,7 +7,7 @@ import pytest
 from sightline.__main__ import main
 from sightline.plans import digest, history
 
-#: The first day after all histories' last landings of its eve; later landings would hide videos.
+#: A day on which the digest has rows in these tables.
 RUN_DATE = "2026-12-01"
 
 
