@@ -242,6 +242,24 @@ def snake_key(key: Column) -> Column:
     return F.lower(F.regexp_replace(key, r"(?<!^)([A-Z])", "_$1"))
 
 
+def snake_keys(fields: Column | str) -> Column:
+    """Map with its keys renamed by ``snake_key``; a key stays as it is when the new name is taken.
+
+    Of a key that the map holds twice, the first entry is kept.
+    """
+    keys = F.map_keys(_col(fields))
+    renamed = F.transform(keys, snake_key)
+
+    def entry(e: Column, i: Column) -> Column:
+        key, new = e["key"], snake_key(e["key"])
+        taken = F.array_contains(keys, new) | (F.array_position(renamed, new) <= i)
+        return F.struct(F.when(taken, key).otherwise(new).alias("key"), e["value"].alias("value"))
+
+    once = F.filter(F.transform(F.map_entries(_col(fields)), entry),
+                    lambda e, i: F.array_position(keys, F.get(keys, i)) == i + 1)
+    return F.map_from_entries(once)
+
+
 # ----------------------------------------------------------- ids, keys ----
 
 def mint_id(namespace: str, *cols: Column | str) -> Column:

@@ -351,10 +351,14 @@ def digest_day_over_day(spark: SparkSession, root: str, first_day=None, last_day
     first, last = _run_date(first_day), _run_date(last_day)
     bf = digest_backfill(spark, root, first, last, top_n, denylist).select(
         "digest_date", "video_id", "rank")
-    prev = bf.select(F.date_add("digest_date", 1).alias("digest_date"), "video_id",
-                     F.col("rank").alias("previous_rank"))
-    both = bf.join(prev, ["digest_date", "video_id"], "full_outer")
-    both = both.where((F.col("digest_date") > F.lit(first)) & (F.col("digest_date") <= F.lit(last)))
+    # Each row speaks for its own day and, as the previous rank, for the day after.
+    spoken = bf.select("video_id", F.explode(F.array(
+        F.struct("digest_date", F.col("rank"), F.lit(None).cast("int").alias("previous_rank")),
+        F.struct(F.date_add("digest_date", 1).alias("digest_date"), F.lit(None).cast("int").alias("rank"),
+                 F.col("rank").alias("previous_rank")))).alias("d")).select("video_id", "d.*")
+    days = spoken.where((F.col("digest_date") > F.lit(first)) & (F.col("digest_date") <= F.lit(last)))
+    both = days.groupBy("digest_date", "video_id").agg(F.max("rank").alias("rank"),
+                                                       F.max("previous_rank").alias("previous_rank"))
     status = (F.when(F.col("rank").isNotNull() & F.col("previous_rank").isNotNull(), "stayed")
               .when(F.col("rank").isNotNull(), "new").otherwise("dropped"))
     return both.select("digest_date", "video_id", status.alias("status"),

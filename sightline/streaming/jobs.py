@@ -20,32 +20,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sightline.functions.columns import coerce_count, composite_key, parse_utc_text
 from sightline.plans import assets, comments, metadata, search
+from sightline.plans.digest import DEFAULT_TOP_N, daily_digest, digest_payloads
 from sightline.plans.events import decode_records, first_per_key
 from sightline.session import ensure_utc, scratch_path
 from sightline.sources import files
 from sightline.sources.remote import post_json
 from sightline.sources.tables import read_table, table_path
 from sightline.streaming.sinks import (
-    BucketRecompute,
-    merge_max_by_key,
-    read_buckets,
+    BATCH,
+    KeyedBatches,
+    current_rows,
+    greatest_values,
+    output_path,
+    read_batches,
+    write_batch,
 )
 
-DEFAULT_BUCKETS = 64
-# Landed bytes per key bucket when a fresh stream sizes its own bucket count.
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-MIN_BUCKETS = 8
-
-
-def buckets_for(spark: SparkSession, root: str, name: str) -> int:
-    """Bucket count for a new stream over table ``name``: about 128 MB of landings per bucket.
-
-    A stream keeps its bucket count for life, so this is only used when a
-    query starts from an empty output folder.
-    """
-    size = files.size_bytes(spark, table_path(root, name))
-    return max(MIN_BUCKETS, -(-size // BYTES_PER_BUCKET))
-
 FORWARD_FIELDS = ("video_id", "data_owner", "relevance_language", "title", "description",
                   "image_url", "video_url", "publish_time", "keyword", "keyword_id")
 
@@ -108,21 +98,21 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _result(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+def _result(spark: SparkSession, out: str, name: str, empty: DataFrame) -> DataFrame:
     """The table a stream wrote, or ``empty`` (same columns, no rows) when it wrote none."""
-    got = read_buckets(spark, path)
+    got = current_rows(spark, out, name)
     return got if got is not None else empty
 
 
 # --------------------------------------------------------------- search ----
 
 def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str = search.DEFAULT_OWNER,
-                        available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                        available_now: bool = False,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Search pages -> videos, searches and rejected hits, recomputed per touched run bucket."""
-    keywords = read_table(spark, root, "search_keywords", search.KEYWORD_COLUMNS).cache()
+    """Search pages -> videos, searches and rejected hits of the runs that each batch names."""
 
     def compute(usable: DataFrame) -> dict[str, DataFrame]:
+        keywords = read_table(usable.sparkSession, root, "search_keywords", search.KEYWORD_COLUMNS)
         items = search.items_of(usable)
         rejected = items.where(F.col("item.id.videoId").isNull()
                                | F.col("item.snippet.thumbnails").isNull())
@@ -133,9 +123,9 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
                                              F.to_json("item").alias("item")),
         }
 
-    sink = BucketRecompute(out_dir, "request_id", compute,
-                           {"videos": "search_id", "searches": "id", "rejected_hits": "request_id"},
-                           buckets, prepare=search.usable_search_pages)
+    sink = KeyedBatches(out_dir, "request_id", compute,
+                        {"videos": "search_id", "searches": "id", "rejected_hits": "request_id"},
+                        prepare=search.usable_search_pages)
     src = landing_stream(spark, root, "search_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "search_ingest", available_now)
 
@@ -143,36 +133,31 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
 def search_ingest_stream(spark: SparkSession, root: str, owner: str = search.DEFAULT_OWNER) -> DataFrame:
     """Keyword-search ingestion run as a stream over everything landed; returns the videos table."""
     out = _fresh_dir(spark, "search_ingest")
-    buckets = buckets_for(spark, root, "search_pages")
-    _run(start_search_ingest(spark, root, out, owner, available_now=True, buckets=buckets))
+    _run(start_search_ingest(spark, root, out, owner, available_now=True))
     empty = search.keyword_search_ingest(spark, root, owner).limit(0)
-    return _result(spark, os.path.join(out, "out", "videos"), empty).select(*search.HIT_COLUMNS)
+    return _result(spark, out, "videos", empty).select(*search.HIT_COLUMNS)
 
 
 # ------------------------------------------------------------- metadata ----
 
 def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
                           owner: str = metadata.DEFAULT_OWNER, available_now: bool = False,
-                          buckets: int = DEFAULT_BUCKETS,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Metadata responses -> part outcomes and the six part tables, per touched sighting bucket."""
+    """Metadata responses -> part outcomes, the six part tables and rejected parts.
+
+    Each batch recomputes the sightings it names.
+    """
 
     def compute(responses: DataFrame) -> dict[str, DataFrame]:
-        base = metadata.with_lineage(metadata.latest_of(responses), owner)
         return {
             "outcomes": metadata.part_outcomes(responses),
-            "video_content_details": metadata.content_details_rows(base),
-            "video_statistics": metadata.statistics_rows(base, strict=True),
-            "video_localizations": metadata.localization_rows(base),
-            "video_topic_details": metadata.topic_details_rows(base),
-            "video_passthrough": metadata.passthrough_rows(base),
+            "rejected_parts": metadata.rejected_parts(responses),
+            **metadata.part_tables(responses, owner),
         }
 
-    keys = {"outcomes": "content_id"}
-    keys.update({n: "id" for n in ("video_content_details", "video_statistics", "video_localizations",
-                                   "video_topic_details", "video_passthrough")})
-    sink = BucketRecompute(out_dir, "content_id", compute, keys, buckets,
-                           prepare=metadata.decoded_responses)
+    keys = {name: "id" for name in metadata.PART_TABLES}
+    keys.update(outcomes="content_id", rejected_parts="content_id")
+    sink = KeyedBatches(out_dir, "content_id", compute, keys, prepare=metadata.decoded_responses)
     src = landing_stream(spark, root, "metadata_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "metadata_ingest", available_now)
 
@@ -180,10 +165,9 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
 def metadata_stream(spark: SparkSession, root: str) -> DataFrame:
     """Metadata ingestion run as a stream; returns the part-outcome table."""
     out = _fresh_dir(spark, "metadata_ingest")
-    buckets = buckets_for(spark, root, "metadata_pages")
-    _run(start_metadata_ingest(spark, root, out, available_now=True, buckets=buckets))
+    _run(start_metadata_ingest(spark, root, out, available_now=True))
     empty = metadata.metadata_ingest(spark, root).limit(0)
-    return _result(spark, os.path.join(out, "out", "outcomes"), empty).select(
+    return _result(spark, out, "outcomes", empty).select(
         "request_id", "content_id", "video_id", "part", "outcome")
 
 
@@ -191,9 +175,8 @@ def metadata_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
                          owner: str = comments.DEFAULT_OWNER, available_now: bool = False,
-                         buckets: int = DEFAULT_BUCKETS,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Comment pages -> threads, comments and crawl status, per touched sighting bucket."""
+    """Comment pages -> threads, comments and crawl status of the sightings that each batch names."""
 
     def compute(landed: DataFrame) -> dict[str, DataFrame]:
         kept = comments.kept_of(comments.threads_of(comments.used_of(landed)))
@@ -203,10 +186,10 @@ def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
             "crawl_status": comments.crawl_status_of(landed),
         }
 
-    sink = BucketRecompute(out_dir, "content_id", compute,
-                           {"video_comments": "content_id", "video_comment_threads": "content_id",
-                            "crawl_status": "content_id"}, buckets,
-                           prepare=comments.landed_comment_pages)
+    sink = KeyedBatches(out_dir, "content_id", compute,
+                        {"video_comments": "content_id", "video_comment_threads": "content_id",
+                         "crawl_status": "content_id"},
+                        prepare=comments.landed_comment_pages)
     src = landing_stream(spark, root, "comment_pages", max_files_per_trigger)
     return _start(src, sink, out_dir, "comment_ingest", available_now)
 
@@ -214,41 +197,39 @@ def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
 def comment_stream(spark: SparkSession, root: str, owner: str = comments.DEFAULT_OWNER) -> DataFrame:
     """Comment ingestion run as a stream; returns the comments table."""
     out = _fresh_dir(spark, "comment_ingest")
-    buckets = buckets_for(spark, root, "comment_pages")
-    _run(start_comment_ingest(spark, root, out, owner, available_now=True, buckets=buckets))
+    _run(start_comment_ingest(spark, root, out, owner, available_now=True))
     empty = comments.comment_ingest(spark, root, owner).limit(0)
-    return _result(spark, os.path.join(out, "out", "video_comments"), empty).select(*comments.COMMENT_COLUMNS)
+    return _result(spark, out, "video_comments", empty).select(*comments.COMMENT_COLUMNS)
 
 
 # ----------------------------------------------------------- thumbnails ----
 
 def start_thumbnail_ingest(spark: SparkSession, root: str, out_dir: str,
                            owner: str = assets.DEFAULT_OWNER, base: str = assets.DEFAULT_BASE,
-                           available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                           available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Image downloads -> blob store (each hash once, across all batches) and manifest.
 
-    Blobs of a batch are appended before its manifest rows are written.  The
+    Blobs of a batch are written before its manifest rows are written.  The
     store itself is the seen-set: a hash already stored, in ``stored_assets``
     or by an earlier batch, is never written again.
     """
     store_dir = os.path.join(out_dir, "blobs")
-    stored = read_table(spark, root, "stored_assets", ["image_hash"])
 
     def manifest(staged: DataFrame) -> dict[str, DataFrame]:
         once = staged.dropDuplicates(["fetch_id"])
         return {"video_thumbnails": assets.manifest_rows(once, owner, base)}
 
-    manifest_sink = BucketRecompute(out_dir, "fetch_id", manifest, {"video_thumbnails": "fetch_id"},
-                                    buckets)
+    manifest_sink = KeyedBatches(out_dir, "fetch_id", manifest, {"video_thumbnails": "fetch_id"})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ok = assets.successful_fetches(batch)
-        known = stored
-        if files.exists(spark, store_dir):
-            known = known.unionByName(spark.read.parquet(store_dir).select("image_hash"))
+        known = read_table(batch.sparkSession, root, "stored_assets", ["image_hash"])
+        written = read_batches(batch.sparkSession, store_dir)
+        if written is not None:
+            known = known.unionByName(written.where(F.col(BATCH) < batch_id).select("image_hash"))
         fresh = assets.blobs_not_stored(ok, known)
-        assets.new_blob_rows(batch, fresh).write.mode("append").parquet(store_dir)
+        write_batch(assets.new_blob_rows(batch, fresh), store_dir, batch_id)
         manifest_sink(ok, batch_id)
 
     src = landing_stream(spark, root, "image_fetches", max_files_per_trigger)
@@ -259,31 +240,29 @@ def thumbnail_stream(spark: SparkSession, root: str, owner: str = assets.DEFAULT
                      base: str = assets.DEFAULT_BASE) -> DataFrame:
     """Thumbnail ingestion run as a stream; returns the manifest table."""
     out = _fresh_dir(spark, "thumbnail_ingest")
-    buckets = buckets_for(spark, root, "image_fetches")
-    _run(start_thumbnail_ingest(spark, root, out, owner, base, available_now=True, buckets=buckets))
+    _run(start_thumbnail_ingest(spark, root, out, owner, base, available_now=True))
     cols = ("fetch_id", "id", "search_id", "content_id", "video_id", "data_owner", "created_at",
             "image_type", "image_url", "image_path", "image_hash")
     empty = assets.thumbnail_ingest(spark, root, owner, base).limit(0)
-    return _result(spark, os.path.join(out, "out", "video_thumbnails"), empty).select(*cols)
+    return _result(spark, out, "video_thumbnails", empty).select(*cols)
 
 
 # --------------------------------------------------------------- decode ----
 
 def start_decode_video_events(spark: SparkSession, root: str, out_dir: str,
-                              available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                              available_now: bool = False,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Broker records -> typed sighting rows (repeats marked) and a quarantine of raw records.
 
-    Records are staged by message key, so every record of a key, and therefore
-    its repeat marking, is recomputed together whichever batch it arrives in.
+    Every record of a message key, and therefore its repeat marking, is
+    recomputed together whichever batch it arrives in.
     """
     from sightline.plans.events import decode_rows, undecodable_records
 
     def compute(records: DataFrame) -> dict[str, DataFrame]:
-        return {"decoded": decode_rows(records).withColumn("_key", F.col("key_text")),
-                "quarantine": undecodable_records(records).withColumn("_key", F.col("key").cast("string"))}
+        return {"decoded": decode_rows(records), "quarantine": undecodable_records(records)}
 
-    sink = BucketRecompute(out_dir, "key", compute, {"decoded": "_key", "quarantine": "_key"}, buckets)
+    sink = KeyedBatches(out_dir, "key", compute, {"decoded": "key_text", "quarantine": "key"})
     src = landing_stream(spark, root, "video_events", max_files_per_trigger)
     return _start(src, sink, out_dir, "decode_video_events", available_now)
 
@@ -301,7 +280,6 @@ def forward_rows(decoded: DataFrame, keyword_id: str = "1") -> DataFrame:
 
 def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=None,
                         keyword_id: str = "1", available_now: bool = False,
-                        buckets: int = DEFAULT_BUCKETS,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Forward new sightings of one keyword to an HTTP endpoint, one receipt per delivery.
 
@@ -314,20 +292,18 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
     def compute(records: DataFrame) -> dict[str, DataFrame]:
         return {"forwarded": forward_rows(decode_records(records), keyword_id)}
 
-    def deliver(spark_: SparkSession, touched: list[int]) -> None:
-        fwd = read_buckets(spark_, os.path.join(out_dir, "out", "forwarded"), touched)
-        if fwd is None:
-            return
-        pending = fwd
-        if files.exists(spark_, receipts_dir):
-            done = spark_.read.parquet(receipts_dir).select(F.col("delivery_id").alias("id"))
-            pending = fwd.join(done, "id", "left_anti")
+    def deliver(session: SparkSession, batch_id: int) -> None:
+        rows = read_batches(session, output_path(out_dir, "forwarded"))
+        pending = rows.where(F.col(BATCH) == batch_id)
+        if files.has_data(session, receipts_dir):
+            done = session.read.parquet(receipts_dir).select(F.col("delivery_id").alias("id"))
+            pending = pending.join(done, "id", "left_anti")
         body = F.to_json(F.struct("id", *FORWARD_FIELDS), {"ignoreNullFields": "false"})
         receipts = post_json(pending.select(F.col("id").alias("delivery_id"), body.alias("body")),
                              transport, channel="forward")
         receipts.write.mode("append").parquet(receipts_dir)
 
-    sink = BucketRecompute(out_dir, "key", compute, {"forwarded": "key_text"}, buckets, after=deliver)
+    sink = KeyedBatches(out_dir, "key", compute, {"forwarded": "key_text"}, after=deliver)
     src = landing_stream(spark, root, "video_events", max_files_per_trigger)
     return _start(src, sink, out_dir, "video_forward", available_now)
 
@@ -335,35 +311,34 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
 def video_forward_stream(spark: SparkSession, root: str, transport=None) -> DataFrame:
     """Forwarded rows for keyword 1 after streaming everything landed."""
     out = _fresh_dir(spark, "video_forward")
-    buckets = buckets_for(spark, root, "video_events")
-    _run(start_video_forward(spark, root, out, transport, available_now=True, buckets=buckets))
+    _run(start_video_forward(spark, root, out, transport, available_now=True))
     empty = forward_rows(decode_records(read_table(spark, root, "video_events").limit(0)))
-    return _result(spark, os.path.join(out, "out", "forwarded"), empty).select("id", *FORWARD_FIELDS)
+    return _result(spark, out, "forwarded", empty).select("id", *FORWARD_FIELDS)
 
 
-def delivery_receipts(spark: SparkSession, root: str, transport=None) -> DataFrame:
-    """Receipts of delivering forwarded sightings and digest rows over HTTP.
+def delivery_receipts(spark: SparkSession, root: str, transport=None,
+                      run_date=None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Receipts of delivering forwarded sightings and one day's digest rows over HTTP.
 
-    Without a transport no endpoint is configured: every receipt then records
-    that nothing was sent, so the table still lists each delivery owed.
+    Every row is sent once, while this function runs; the returned table is
+    what was written then, so reading it sends nothing.  Without a transport no
+    endpoint is configured: every receipt then records that nothing was sent,
+    so the table still lists each delivery owed.
     """
-    from sightline.plans.digest import daily_digest, digest_payloads
-
-    out = _fresh_dir(spark, "video_forward")
-    buckets = buckets_for(spark, root, "video_events")
-    _run(start_video_forward(spark, root, out, transport, available_now=True, buckets=buckets))
+    out = _fresh_dir(spark, "deliveries")
+    _run(start_video_forward(spark, root, out, transport, available_now=True))
+    rows = digest_payloads(daily_digest(spark, root, run_date, top_n))
+    bodies = rows.where(F.col("channel") == "http").select(
+        F.get_json_object("body", "$.id").alias("delivery_id"), "body")
     receipts = os.path.join(out, "receipts")
-    forwarded = spark.read.parquet(receipts) if files.has_data(spark, receipts) else None
-    digest_http = digest_payloads(daily_digest(spark, root)).where(F.col("channel") == "http")
-    digest_http = digest_http.select(F.get_json_object("body", "$.id").alias("delivery_id"), "body")
-    digest_receipts = post_json(digest_http, transport, channel="digest")
-    return digest_receipts if forwarded is None else forwarded.unionByName(digest_receipts)
+    post_json(bodies, transport, channel="digest").write.mode("append").parquet(receipts)
+    return spark.read.parquet(receipts)
 
 
 # ----------------------------------------------------- stateful streams ----
 
 def start_latest_statistics(spark: SparkSession, root: str, out_dir: str,
-                            available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                            available_now: bool = False,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running current statistics row per video, kept in the streaming state store.
 
@@ -377,11 +352,11 @@ def start_latest_statistics(spark: SparkSession, root: str, out_dir: str,
         coerce_count("view_count").alias("view_count"),
         coerce_count("like_count").alias("like_count"),
         coerce_count("comment_count").alias("comment_count"))).alias("cur"))
-    path = os.path.join(out_dir, "out", "latest_statistics")
+    path = output_path(out_dir, "latest_statistics")
     _use_disk_backed_state(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_max_by_key(batch, path, "video_id", buckets, ["cur"])
+        write_batch(batch, path, batch_id)
 
     return _start(cur, sink, out_dir, "latest_statistics", available_now, output_mode="update")
 
@@ -389,9 +364,8 @@ def start_latest_statistics(spark: SparkSession, root: str, out_dir: str,
 def latest_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current statistics row per video after streaming everything landed."""
     out = _fresh_dir(spark, "latest_statistics")
-    buckets = buckets_for(spark, root, "statistics_history")
-    _run(start_latest_statistics(spark, root, out, available_now=True, buckets=buckets))
-    t = read_buckets(spark, os.path.join(out, "out", "latest_statistics"))
+    _run(start_latest_statistics(spark, root, out, available_now=True))
+    t = greatest_values(spark, out, "latest_statistics", ["video_id"], ["cur"])
     if t is None:
         t = spark.createDataFrame([], "video_id string, cur struct<_timestamp:bigint,created_at:string,"
                                       "id:string,view_count:bigint,like_count:bigint,comment_count:bigint>")
@@ -400,12 +374,12 @@ def latest_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_hourly_keyword_sightings(spark: SparkSession, root: str, out_dir: str,
-                                   available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
+                                   available_now: bool = False,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct sighting keys per keyword and UTC hour of ``created_at``, late records included.
 
     Deduplication by (keyword, hour, key) and the per-group counts live in the
-    state store; every batch folds the updated counts into a bucketed table.
+    state store; every batch writes the counts it raised.
     """
     src = landing_stream(spark, root, "video_events", max_files_per_trigger)
     decoded = decode_records(src)
@@ -415,11 +389,11 @@ def start_hourly_keyword_sightings(spark: SparkSession, root: str, out_dir: str,
     rows = rows.where(F.col("keyword_id").isNotNull() & F.col("window_start").isNotNull())
     counts = rows.dropDuplicates(["keyword_id", "window_start", "key_text"]) \
         .groupBy("keyword_id", "window_start").agg(F.count(F.lit(1)).alias("sightings"))
-    path = os.path.join(out_dir, "out", "hourly_sightings")
+    path = output_path(out_dir, "hourly_sightings")
     _use_disk_backed_state(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_max_by_key(batch, path, ["keyword_id", "window_start"], buckets, ["sightings"])
+        write_batch(batch, path, batch_id)
 
     return _start(counts, sink, out_dir, "hourly_keyword_sightings", available_now,
                   output_mode="update")
@@ -428,9 +402,8 @@ def start_hourly_keyword_sightings(spark: SparkSession, root: str, out_dir: str,
 def hourly_keyword_sightings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly distinct sightings per keyword after streaming everything landed."""
     out = _fresh_dir(spark, "hourly_keyword_sightings")
-    buckets = buckets_for(spark, root, "video_events")
-    _run(start_hourly_keyword_sightings(spark, root, out, available_now=True, buckets=buckets))
-    t = read_buckets(spark, os.path.join(out, "out", "hourly_sightings"))
+    _run(start_hourly_keyword_sightings(spark, root, out, available_now=True))
+    t = greatest_values(spark, out, "hourly_sightings", ["keyword_id", "window_start"], ["sightings"])
     if t is None:
         t = spark.createDataFrame([], "keyword_id string, window_start timestamp, sightings bigint")
     return t.select("keyword_id", "window_start",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 import os
 import shutil
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.plans import comments, history, search
 from sightline.streaming import jobs as streams
+from sightline.streaming.sinks import current_rows, greatest_values
 
 
 def split_landing(spark, src_root: str, name: str, dst_root: str, parts: int) -> list[str]:
@@ -45,7 +48,7 @@ def test_comment_stream_restart_and_replay_add_no_duplicates(spark, sf001, tmp_p
         os.remove(crc)
     streams.start_comment_ingest(spark, root, out, available_now=True).awaitTermination()
 
-    got = spark.read.parquet(os.path.join(out, "out", "video_comments")).drop("_bucket")
+    got = current_rows(spark, out, "video_comments")
     want = comments.comment_ingest(spark, sf001)
     assert diff_results(got.toPandas(), want.toPandas()) is None
 
@@ -57,9 +60,9 @@ def test_search_stream_over_split_landings_equals_batch(spark, sf001, tmp_path):
     spark.read.parquet(os.path.join(sf001, "search_keywords.parquet")).write.parquet(
         os.path.join(root, "search_keywords.parquet"))
     streams.start_search_ingest(spark, root, out, available_now=True, max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "out", "videos")).drop("_bucket")
+    got = current_rows(spark, out, "videos")
     assert diff_results(got.toPandas(), search.keyword_search_ingest(spark, sf001).toPandas()) is None
-    log = spark.read.parquet(os.path.join(out, "out", "searches")).drop("_bucket")
+    log = current_rows(spark, out, "searches")
     assert diff_results(log.toPandas(), search.search_summary(spark, sf001).toPandas()) is None
 
 
@@ -70,7 +73,7 @@ def test_latest_statistics_stream_restart_keeps_one_row_per_video(spark, sf001,
     streams.start_latest_statistics(spark, root, out, available_now=True).awaitTermination()
     land(files[1:], root, "statistics_history")
     streams.start_latest_statistics(spark, root, out, available_now=True).awaitTermination()
-    t = spark.read.parquet(os.path.join(out, "out", "latest_statistics"))
+    t = greatest_values(spark, out, "latest_statistics", ["video_id"], ["cur"])
     got = t.select("video_id", "cur._timestamp", "cur.id")
     want = history.latest_statistics(spark, sf001).select("video_id", "_timestamp", "id")
     assert diff_results(got.toPandas(), want.toPandas()) is None
@@ -117,10 +120,10 @@ def test_decode_stream_marks_repeats_across_batches(spark, sf001, tmp_path):
     land(files, root, "video_events")
     streams.start_decode_video_events(spark, root, out, available_now=True, max_files_per_trigger=1) \
         .awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "out", "decoded")).select(*events.DECODED_OUTPUT)
+    got = current_rows(spark, out, "decoded").select(*events.DECODED_OUTPUT)
     assert diff_results(got.toPandas(), events.decode_video_events(spark, sf001).toPandas()) is None
     raw = spark.read.parquet(os.path.join(sf001, "video_events.parquet")).count()
-    quarantined = spark.read.parquet(os.path.join(out, "out", "quarantine")).count()
+    quarantined = current_rows(spark, out, "quarantine").count()
     assert quarantined + got.count() == raw
 
 
@@ -150,7 +153,7 @@ def test_thumbnail_stream_stores_each_hash_once_across_batches_and_restarts(spar
     blobs = spark.read.parquet(os.path.join(out, "blobs"))
     assert blobs.count() == blobs.select("image_hash").distinct().count()
     assert blobs.count() == assets.new_assets(spark, sf001).count()
-    manifest = spark.read.parquet(os.path.join(out, "out", "video_thumbnails")).drop("_bucket")
+    manifest = current_rows(spark, out, "video_thumbnails")
     assert diff_results(manifest.toPandas(), assets.thumbnail_ingest(spark, sf001).toPandas()) is None
 
 
@@ -168,7 +171,7 @@ def test_forward_stream_replay_delivers_each_key_once(spark, sf001, tmp_path):
         os.remove(crc)
     streams.start_video_forward(spark, root, out, available_now=True).awaitTermination()
     receipts = spark.read.parquet(os.path.join(out, "receipts"))
-    forwarded = spark.read.parquet(os.path.join(out, "out", "forwarded"))
+    forwarded = current_rows(spark, out, "forwarded")
     assert receipts.count() == receipts.select("delivery_id").distinct().count() == forwarded.count()
 
 
@@ -180,12 +183,65 @@ def test_metadata_stream_over_several_batches_equals_batch(spark, sf001, tmp_pat
     land(files, root, "metadata_pages")
     streams.start_metadata_ingest(spark, root, out, available_now=True, max_files_per_trigger=1) \
         .awaitTermination()
-    outcomes = spark.read.parquet(os.path.join(out, "out", "outcomes")).drop("_bucket")
+    outcomes = current_rows(spark, out, "outcomes")
     assert diff_results(outcomes.toPandas(), metadata.metadata_ingest(spark, sf001).toPandas()) is None
-    details = spark.read.parquet(os.path.join(out, "out", "video_content_details")).drop("_bucket")
+    details = current_rows(spark, out, "video_content_details").drop("_timestamp")
     assert diff_results(details.toPandas(), metadata.content_details(spark, sf001).toPandas()) is None
 
 
+def land_rows(spark, root, name, rows, schema):
+    """Append one file of literal rows to a landing table."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+        os.path.join(root, name + ".parquet"))
+
+
+SEARCH_PAGE_ROWS = ("request_id string, keyword_id string, requested_at timestamp, page_no int, "
+                    "fetched_at timestamp, payload string, error string")
+
+
+def test_late_error_page_takes_back_the_runs_rows(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    day = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    hit = json.dumps({"items": [{"id": {"videoId": "v"}, "snippet": {"title": "t", "thumbnails": {}}}]})
+    spark.createDataFrame([("1", "k", None, None, 5, None, "t")],
+                          "keyword_id string, keyword string, relevance_language string, region_code string, "
+                          "max_results int, safe_search string, topic string").write.parquet(
+        os.path.join(root, "search_keywords.parquet"))
+    land_rows(spark, root, "search_pages", [("r1", "1", day, 2, day, hit, None), ("r2", "1", day, 1, day, hit, None)],
+              SEARCH_PAGE_ROWS)
+    streams.start_search_ingest(spark, root, out, available_now=True).awaitTermination()
+    assert {r["search_id"] for r in current_rows(spark, out, "videos").collect()} == {"r1", "r2"}
+    land_rows(spark, root, "search_pages", [("r1", "1", day, 1, day, None, "backend error")], SEARCH_PAGE_ROWS)
+    streams.start_search_ingest(spark, root, out, available_now=True).awaitTermination()
+    assert {r["search_id"] for r in current_rows(spark, out, "videos").collect()} == {"r2"}
+    assert {r["id"] for r in current_rows(spark, out, "searches").collect()} == {"r2"}
+    # The second batch read and wrote its own run only.
+    second = spark.read.parquet(os.path.join(out, "keys")).where("_batch = 1")
+    assert [r["_key"] for r in second.collect()] == ["r1"]
+
+
+def test_newer_response_with_a_bad_part_replaces_the_sightings_old_part(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    schema = ("request_id string, search_id string, content_id string, video_id string, "
+              "fetched_at timestamp, payload string, error string")
+
+    def response(request, hour, duration):
+        at = dt.datetime(2026, 11, 2, hour, tzinfo=dt.timezone.utc)
+        item = {"contentDetails": {"duration": duration}, "status": {"license": "x"}}
+        return request, "s", "c", "v", at, json.dumps({"items": [item]}), None
+
+    land_rows(spark, root, "metadata_pages", [response("m1", 1, "PT5S")], schema)
+    streams.start_metadata_ingest(spark, root, out, available_now=True).awaitTermination()
+    assert current_rows(spark, out, "video_content_details").count() == 1
+    land_rows(spark, root, "metadata_pages", [response("m2", 2, "junk")], schema)
+    streams.start_metadata_ingest(spark, root, out, available_now=True).awaitTermination()
+    assert current_rows(spark, out, "video_content_details").count() == 0
+    assert current_rows(spark, out, "video_status").count() == 1
+    rejected = current_rows(spark, out, "rejected_parts").collect()
+    assert [(r["request_id"], r["part"], r["reason"]) for r in rejected] == [("m2", "content_details", "bad_duration")]
+    assert json.loads(rejected[0]["content"])["duration"] == "junk"
+
+
 def test_latest_snapshot_lower_bound_at_or_below_chosen_times_changes_nothing(spark, sf001):
     full = history.latest_snapshot(spark, sf001)
     lowest = full.agg(F.min("_timestamp")).first()[0]
