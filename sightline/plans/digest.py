@@ -386,7 +386,7 @@ def publish_digest(spark: SparkSession, root: str, out_dir: str, run_date=None,
     payloads = digest_payloads(spark.read.parquet(day_dir))
     topic = payloads.where(F.col("channel") == "topic").select(
         F.lit("pipe").alias("topic"), F.col("message_key").alias("key"), F.col("body").alias("value"))
-    write_topic(topic, os.path.join(out_dir, "topics"), topic_format)
+    write_topic(topic, os.path.join(out_dir, "topics"), _run_date(run_date).isoformat(), topic_format)
     http = payloads.where(F.col("channel") == "http").select(
         F.get_json_object("body", "$.id").alias("delivery_id"), "body")
     receipts_dir = os.path.join(out_dir, "receipts")

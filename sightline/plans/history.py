@@ -191,16 +191,16 @@ def upsert_current_state(spark: SparkSession, state_dir: str, version: str,
                          denylist: Sequence[str] | None = None) -> str:
     """Merge a batch of landings into the keyed state table and write a new version.
 
-    The state lives in ``state_dir/<version>`` folders; the newest is read, the
-    batch merged by the same maximum rule, and the result written as
-    ``version``.  Rerunning a batch, or applying an older landing, leaves the
-    state unchanged.  Returns the path written.
+    The state lives in ``state_dir/<version>`` folders of any name; the other
+    version completed last is read, the batch merged by the same maximum rule,
+    and the result written as ``version``.  Rerunning a batch, or applying an
+    older landing, leaves the state unchanged.  Returns the path written.
     """
     batch = state_contributions(videos, stats, topics, denylist)
-    versions = [d for d in files.child_names(spark, state_dir) if not d.startswith(("_", "."))]
-    if versions:
-        old = spark.read.parquet(os.path.join(state_dir, versions[-1]))
-        batch = old.unionByName(batch)
+    others = [os.path.join(state_dir, d) for d in files.child_names(spark, state_dir) if d != version]
+    completed = [(at, path) for path in others if (at := files.completed_at(spark, path)) is not None]
+    if completed:
+        batch = spark.read.parquet(max(completed)[1]).unionByName(batch)
     target = os.path.join(state_dir, version)
     merge_state(batch).write.mode("overwrite").parquet(target)
     return target

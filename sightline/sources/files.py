@@ -34,6 +34,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """When the table at ``path`` was completely written (epoch ms); None when it never was."""
+    fs, marker = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return int(fs.getFileStatus(marker).getModificationTime()) if fs.exists(marker) else None
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds at least one data file (not only markers)."""
     fs, p = _fs_and_path(spark, path)
@@ -45,11 +51,3 @@ def has_data(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
-
-
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes stored below ``path`` (0 when it does not exist)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
