@@ -18,6 +18,8 @@ from sightline.plans import (
     fetch,
     health,
     history,
+    keywords,
+    messages,
     metadata,
     search,
 )
@@ -54,6 +56,7 @@ JOBS: dict[str, Job] = {
     "keyword_overlap": history.keyword_overlap,
     "video_discovery": history.video_discovery,
     "channel_daily_reach": history.channel_daily_reach,
+    "channel_keyword_reach": history.channel_keyword_reach,
     "approx_distinct_videos_per_keyword": history.approx_distinct_videos_per_keyword,
     # keyword search
     "keyword_selection": search.keyword_selection,
@@ -64,6 +67,8 @@ JOBS: dict[str, Job] = {
     "keyword_search_ingest": search.keyword_search_ingest,
     "keyed_messages": search.keyed_messages,
     "search_rank_positions": search.search_rank_positions,
+    "keyword_suggestions": keywords.keyword_suggestions,
+    "keyword_cover_order": keywords.keyword_cover_order,
     # metadata
     "metadata_ingest": metadata.metadata_ingest,
     "content_details": metadata.content_details,
@@ -72,6 +77,9 @@ JOBS: dict[str, Job] = {
     "video_localizations": metadata.video_localizations,
     "topic_details_part": metadata.topic_details_part,
     "passthrough_parts": metadata.passthrough_parts,
+    "snippet_part": metadata.snippet_part,
+    "status_part": metadata.status_part,
+    "unavailable_videos": metadata.unavailable_videos,
     # comments
     "comment_threads": comments.comment_threads,
     "comment_ingest": comments.comment_ingest,
@@ -95,6 +103,8 @@ JOBS: dict[str, Job] = {
     "landing_zone_health": health.landing_zone_health,
     "payload_key_inventory": health.payload_key_inventory,
     "enrichment_coverage": health.enrichment_coverage,
+    "enrichment_backlog": health.enrichment_backlog,
+    "enrichment_messages": messages.enrichment_messages,
     # remote I/O
     "fetch_pages": fetch.fetch_pages,
     "fetch_assets": fetch.fetch_assets,

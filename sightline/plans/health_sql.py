@@ -88,3 +88,30 @@ SELECT src AS source, obj AS object, k AS field, count(*) AS objects,
        count(*) FILTER (WHERE json_type(j, '$."' || k || '"') = 'NULL') AS null_values
 FROM keys GROUP BY ALL
 """
+
+ENRICHMENT_BACKLOG_SQL = """
+WITH txt AS (SELECT CAST(key AS VARCHAR) AS key_text, "offset", "partition", decode(value) AS v
+             FROM video_events WHERE value IS NOT NULL),
+dec AS (SELECT * FROM txt WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+once AS (SELECT json_extract_string(v, '$.id') AS content_id, json_extract_string(v, '$.search_id') AS search_id,
+                json_extract_string(v, '$.video_id') AS video_id
+         FROM dec QUALIFY row_number() OVER (PARTITION BY key_text ORDER BY "offset", "partition") = 1),
+s AS (SELECT once.*, unnest(['metadata', 'comments', 'image']) AS kind FROM once
+      WHERE content_id IS NOT NULL AND search_id IS NOT NULL AND video_id IS NOT NULL),
+l AS (SELECT content_id, 'metadata' AS kind, request_id AS attempt, fetched_at, 0 AS page_no, error,
+             error IS NOT NULL OR payload IS NULL AS failed FROM metadata_pages
+      UNION ALL
+      SELECT content_id, 'comments', request_id, fetched_at, page_no, error, error IS NOT NULL OR payload IS NULL
+      FROM comment_pages
+      UNION ALL
+      SELECT content_id, 'image', fetch_id, fetched_at, 0, CAST(status AS VARCHAR),
+             status IS DISTINCT FROM 200 OR content IS NULL FROM image_fetches),
+good AS (SELECT content_id, kind, attempt FROM l GROUP BY ALL HAVING NOT bool_or(failed)),
+tries AS (SELECT content_id, kind, count(DISTINCT attempt) AS attempts FROM l GROUP BY ALL),
+last AS (SELECT * FROM l WHERE failed QUALIFY row_number() OVER (
+           PARTITION BY content_id, kind ORDER BY fetched_at DESC, attempt DESC, page_no DESC) = 1)
+SELECT s.content_id, s.kind, s.search_id, s.video_id, COALESCE(attempts, 0) AS attempts, error AS last_error,
+       CASE WHEN error ILIKE '%quota%' THEN date_trunc('day', fetched_at - INTERVAL 7 HOUR) + INTERVAL 31 HOUR END AS resume_at
+FROM s LEFT JOIN tries USING (content_id, kind) LEFT JOIN last USING (content_id, kind)
+WHERE (s.content_id, s.kind) NOT IN (SELECT (content_id, kind) FROM good)
+"""

@@ -382,6 +382,13 @@ def channel_daily_reach(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("keyword_id").alias("keywords"))
 
 
+def channel_keyword_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keywords and search runs that surfaced each channel, over the whole history."""
+    s = _h(spark, root, "video_history", ["channel_id", "keyword_id", "search_id"])
+    return s.where(F.col("channel_id").isNotNull()).groupBy("channel_id").agg(
+        F.countDistinct("keyword_id").alias("keywords"), F.countDistinct("search_id").alias("runs"))
+
+
 def approx_distinct_videos_per_keyword(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct videos per keyword and day (fixed-size sketches)."""
     s = _sightings(spark, root, ["keyword_id", "video_id", "created_at"])

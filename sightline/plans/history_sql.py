@@ -203,3 +203,8 @@ SELECT channel_id, CAST(strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS d
        count(DISTINCT video_id) AS videos, count(DISTINCT id) AS sightings, count(DISTINCT keyword_id) AS keywords
 FROM video_history WHERE channel_id IS NOT NULL GROUP BY 1, 2
 """
+
+CHANNEL_KEYWORD_REACH_SQL = """
+SELECT channel_id, count(DISTINCT keyword_id) AS keywords, count(DISTINCT search_id) AS runs
+FROM video_history WHERE channel_id IS NOT NULL GROUP BY 1
+"""

@@ -124,3 +124,48 @@ SELECT id, search_id, video_id, data_owner, created_at,
        CAST(json_extract(item, '$.topicDetails.topicCategories') AS VARCHAR[]) AS topic_categories
 FROM base WHERE {_present('topicDetails')}
 """
+
+
+def _open_part(part: str, known: dict[str, str]) -> str:
+    """Known fields by name and type; every other field as JSON text under its snake-case name."""
+    def snake(key: str) -> str:
+        return f"lower(regexp_replace({key}, '(.)([A-Z])', '\\1_\\2', 'g'))"
+
+    def column(key: str, kind: str) -> str:
+        j = f"json_extract(part, '$.{key}')"
+        if kind.startswith("{"):
+            return f"json_transform({j}, '{kind}')"
+        return f"json_extract_string(part, '$.{key}')" if kind == "VARCHAR" else f"CAST({j} AS {kind})"
+
+    names = ", ".join(f"'{k}'" for k in known)
+    columns = ", ".join(f"{column(k, kind)} AS {''.join('_' + c.lower() if c.isupper() else c for c in k)}"
+                        for k, kind in known.items())
+    return f"""
+WITH {RESPONSES_CTE},
+p AS (SELECT *, json_extract(item, '$.{part}') AS part FROM base WHERE {_present(part)})
+SELECT id, search_id, video_id, data_owner, created_at, {columns},
+       map_from_entries(list_transform(list_filter(json_keys(part), lambda k: k NOT IN ({names})),
+           lambda k: {{'k': {snake('k')}, 'v': CAST(json_extract(part, '$."' || k || '"') AS VARCHAR)}})) AS other_fields
+FROM p
+"""
+
+
+SNIPPET_PART_SQL = _open_part("snippet", {
+    "publishedAt": "VARCHAR", "channelId": "VARCHAR", "title": "VARCHAR", "description": "VARCHAR",
+    "channelTitle": "VARCHAR", "categoryId": "VARCHAR", "liveBroadcastContent": "VARCHAR",
+    "defaultAudioLanguage": "VARCHAR", "tags": "VARCHAR[]",
+    "thumbnails": "MAP(VARCHAR, STRUCT(url VARCHAR, width BIGINT, height BIGINT))",
+    "localized": '{"title": "VARCHAR", "description": "VARCHAR"}'})
+
+STATUS_PART_SQL = _open_part("status", {
+    "uploadStatus": "VARCHAR", "privacyStatus": "VARCHAR", "license": "VARCHAR", "embeddable": "BOOLEAN",
+    "publicStatsViewable": "BOOLEAN", "madeForKids": "BOOLEAN"})
+
+UNAVAILABLE_VIDEOS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, video_id, fetched_at,
+                  COALESCE(json_array_length(payload, '$.items'), 0) > 0 AS found
+           FROM metadata_pages WHERE error IS NULL AND payload IS NOT NULL),
+l AS (SELECT *, max(fetched_at) FILTER (WHERE found) OVER (PARTITION BY video_id) AS last_available_at FROM a)
+SELECT video_id, last_available_at, min(fetched_at) AS unavailable_since, count(*) AS checks
+FROM l WHERE last_available_at IS NULL OR fetched_at > last_available_at GROUP BY ALL
+"""

@@ -60,6 +60,22 @@ METADATA_ITEM = _struct(
 
 METADATA_PAGE = _struct(("items", ArrayType(METADATA_ITEM)))
 
+# The parts with an open field set as raw JSON text, for jobs that type their
+# known fields and pass every other value on unchanged.
+OPEN_PARTS = ("localizations", "snippet", "status")
+METADATA_TEXT_PAGE = _struct(("items", ArrayType(_struct(
+    *[(f.name, S if f.name in OPEN_PARTS else f.dataType) for f in METADATA_ITEM.fields]))))
+
+METADATA_SNIPPET = _struct(
+    ("publishedAt", S), ("channelId", S), ("title", S), ("description", S), ("channelTitle", S),
+    ("categoryId", S), ("liveBroadcastContent", S), ("defaultAudioLanguage", S), ("tags", ArrayType(S)),
+    ("thumbnails", MapType(S, THUMBNAIL)), ("localized", _struct(("title", S), ("description", S))),
+)
+METADATA_STATUS = _struct(
+    ("uploadStatus", S), ("privacyStatus", S), ("license", S), ("embeddable", BooleanType()),
+    ("publicStatsViewable", BooleanType()), ("madeForKids", BooleanType()),
+)
+
 COMMENT = _struct(
     ("id", S),
     ("etag", S),

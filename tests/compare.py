@@ -11,6 +11,7 @@ from decimal import Decimal
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
@@ -44,6 +45,8 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray):
         v = v.tolist()
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
