@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans import (
     assets,
+    collection,
     comments,
     digest,
+    erasure,
     events,
     fetch,
     health,
@@ -108,6 +110,8 @@ JOBS: dict[str, Job] = {
     # remote I/O
     "fetch_pages": fetch.fetch_pages,
     "fetch_assets": fetch.fetch_assets,
+    "collection_run": collection.collection_run,
+    "video_erasure": erasure.video_erasure,
     # streams
     "search_ingest_stream": streams.search_ingest_stream,
     "metadata_stream": streams.metadata_stream,
