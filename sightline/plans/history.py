@@ -211,13 +211,13 @@ def upsert_current_state(spark: SparkSession, state_dir: str, version: str,
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored and rows left after removing exact repeats, per history.
 
-    One grouping by every column gives both numbers: the group count is the
-    distinct row count and the sum of group sizes the stored row count.
+    A sighting lands once at a time, so its id and landing time tell repeats
+    apart from later landings and no other column is read.  The number of groups
+    is the distinct row count, the sum of their sizes the stored row count.
     """
     parts = []
     for name in HISTORIES:
-        h = _h(spark, root, name)
-        groups = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = _h(spark, root, name, ["id", "_timestamp"]).groupBy("id", "_timestamp").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_before"),
                                 F.count(F.lit(1)).alias("rows_after"))
                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
