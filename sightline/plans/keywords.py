@@ -41,22 +41,26 @@ def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("videos"), F.countDistinct("channel_id").alias("channels"))
 
 
-def _gains(left: DataFrame, candidates: list[str]) -> dict[int, int]:
-    """Videos by the set of ``candidates`` that find them, a set written as a bit mask."""
+def _gains(left: DataFrame, candidates: list[str]) -> tuple[dict[str, int], dict[int, int]]:
+    """Videos of every keyword, and videos by the set of ``candidates`` that find them (a bit mask)."""
     mask = sum((F.array_contains("keywords", k).cast("int") * (1 << i) for i, k in enumerate(candidates)), F.lit(0))
-    counts = left.groupBy(mask.alias("mask")).agg(F.sum("videos").alias("n")).where("mask > 0")
-    return {r["mask"]: r["n"] for r in counts.collect()}
+    groups = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("keyword"), mask.alias("mask"))),
+                      F.transform("keywords", lambda k: F.struct(k.alias("keyword"), F.lit(0).alias("mask"))))
+    counts = left.select(F.explode(groups).alias("g"), "videos").groupBy("g.keyword", "g.mask").agg(
+        F.sum("videos").alias("n")).collect()
+    return ({r["keyword"]: r["n"] for r in counts if r["keyword"] is not None},
+            {r["mask"]: r["n"] for r in counts if r["keyword"] is None})
 
 
 def keyword_cover_order(spark: SparkSession, root: str) -> DataFrame:
     """Keywords in the order of the videos that each adds to those before it.
 
     Videos are counted once per distinct set of keywords that finds them.  What
-    a keyword adds can only fall while others are chosen, so its last known
-    gain bounds it from above: each pass works out the few keywords with the
-    highest bounds and chooses among them for as long as the best one beats
-    every bound outside.  Passes and their results depend on the number of
-    keywords, not on the number of videos.
+    a keyword adds can only fall while others are chosen.  So each pass counts
+    what every keyword adds now, follows the few that added most before exactly,
+    and chooses among these for as long as the best one beats all others' counts.
+    The number of passes and what they return depend on the number of keywords,
+    not on the number of videos.
     """
     pairs = read_history(spark, root, "video_history", ["keyword_id", "video_id"]).distinct()
     path = scratch_path(spark, "keyword-sets", uuid.uuid4().hex)
@@ -76,15 +80,17 @@ def keyword_cover_order(spark: SparkSession, root: str) -> DataFrame:
         if bound[ranked[0]] == 0:  # nothing is left to add
             order += [(k, len(order) + i, totals[k], 0, covered) for i, k in enumerate(ranked, 1)]
             break
-        candidates, outside = ranked[:CANDIDATES], ranked[CANDIDATES:]
+        candidates = ranked[:CANDIDATES]
         chosen = F.array(*[F.lit(row[0]) for row in order]).cast("array<string>")
-        masks = _gains(sets.where(~F.arrays_overlap("keywords", chosen)), candidates)
+        gains, masks = _gains(sets.where(~F.arrays_overlap("keywords", chosen)), candidates)
+        bound = {k: gains.get(k, 0) for k in bound}
+        outside = min(ranked[CANDIDATES:], key=first, default=None)
         bits = {k: 1 << i for i, k in enumerate(candidates)}
         while bits:
             for k, bit in bits.items():
                 bound[k] = sum(n for mask, n in masks.items() if mask & bit)
             best = min(bits, key=first)
-            if outside and first(outside[0]) < first(best):
+            if outside is not None and first(outside) < first(best):
                 break
             covered += bound[best]
             order.append((best, len(order) + 1, totals[best], bound.pop(best), covered))
