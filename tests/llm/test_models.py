@@ -76,18 +76,19 @@ def test_scores_do_not_depend_on_neighbours():
     assert np.allclose(network.scores(texts), alone, atol=1e-5)
 
 
-def test_losses_match_counting_by_hand(spark, documents):
+def test_losses_match_counting_by_hand(spark, documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "RANGE_WORDS", 3)
     docs = documents({1: "a b a b", 2: "b a", 3: None, 4: "c"})
     target = spark.createDataFrame([("A b",), (None,)], "text string")
-    rows = {r.doc_id: r for r in lm_scoring.score_texts(docs, lm_scoring.train(target, docs, vocabulary=2)).collect()}
+    rows = {r.doc_id: r for r in lm_scoring.score_texts(docs, target).collect()}
 
     def loss(texts, scale, scored):
-        pairs, size = np.zeros((3, 3)), {"a": 1, "b": 2}
-        code = lambda t: [0, *(size.get(w, 0) for w in t.split())]
+        pairs, size = np.zeros((4, 4)), {"a": 1, "b": 2, "c": 3}
+        code = lambda t: [0, *(size[w] for w in t.split())]
         for t in texts:
             for x, y in zip(code(t), code(t)[1:], strict=False):
                 pairs[x, y] += scale
-        single = (pairs.sum(0) + 1) / (pairs.sum() + 3)
+        single = (pairs.sum(0) + 1) / (pairs.sum() + 4)
         p = (pairs + lm_scoring.PRIOR * single) / (pairs.sum(1, keepdims=True) + lm_scoring.PRIOR)
         return np.mean([-np.log2(p[x, y]) for x, y in zip(code(scored), code(scored)[1:], strict=False)])
 
@@ -95,3 +96,10 @@ def test_losses_match_counting_by_hand(spark, documents):
         assert np.isclose(rows[i].target_loss, loss(["a b"], 1, text), atol=1e-5)
         assert np.isclose(rows[i].background_loss, loss(["a b a b", "b a", "c"], 2 / 7, text), atol=1e-5)
     assert rows[3].target_loss is None and rows[3].n_tokens == 0
+
+
+def test_rare_words_tell_texts_apart(spark, documents):
+    common = " ".join(f"w{i} w{i}" for i in range(3000))
+    docs = documents({1: common, 2: "zebra", 3: "quagga"})
+    rows = {r.doc_id: r for r in lm_scoring.score_texts(docs, spark.createDataFrame([("zebra",)], "text string")).collect()}
+    assert rows[2].difference < rows[3].difference
