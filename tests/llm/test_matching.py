@@ -66,3 +66,14 @@ def test_replies_follow_their_quotes(spark):
         (1, 4): (1, 1, 1, "No, in the box."), (1, 5): (5, 0, None, "Hello"), (1, 6): (6, 0, None, ""),
         (2, 3): (3, 0, None, "Other mailbox")}
     assert len(rows) == len(MAIL)
+
+
+def test_shared_lines_and_nested_quotes_find_their_parent(spark):
+    # Made-up mail for the test.
+    sign = "\nBest regards, Anna Smith"
+    mail = [(1, 1, "The report is late." + sign), (1, 2, "Which report?"), (1, 3, "OK." + sign),
+            (1, 4, "Fine.\n> OK.\n> Best regards, Anna Smith"), (1, 5, "See you on Monday." + sign),
+            (1, 6, "Which one?\n> The report is late.\n> Best regards, Anna Smith\n> PS"),
+            (1, 7, "Well?\n> > Which report?"), (1, 8, "Me too.\n> Best regards, Anna Smith")]
+    rows = quoted_replies.find_parents(spark.createDataFrame(mail, "scope long, message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {4: 3, 6: 1, 7: 2, 8: 5}
