@@ -7,6 +7,7 @@ import sys
 import tempfile
 
 import pytest
+from compare import data_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.join(REPO, "tests"))
@@ -14,11 +15,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in (REPO, os.path.join(REPO, "tests"), os.environ.get("PYTHONPATH", "")) if p)
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, below ``$TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from sightline.session import build_session

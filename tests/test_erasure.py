@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from sightline.plans import erasure
 from sightline.sources.tables import read_table

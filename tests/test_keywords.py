@@ -6,7 +6,7 @@ import json
 import random
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from sightline.plans import keywords
 

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from sightline.plans import assets, comments, messages, metadata
 

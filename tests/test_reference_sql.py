@@ -10,8 +10,7 @@ from __future__ import annotations
 import importlib
 
 import pytest
-from compare import diff_results, duckdb_over
-from conftest import data_dir
+from compare import data_dir, diff_results, duckdb_over
 
 from sightline.catalog import JOBS
 from sightline.plans import digest
