@@ -90,10 +90,10 @@ LANGUAGE_CODES = {
 WATCH_URL_PREFIX = "https://watch.example.net/v/"
 IMAGE_URL_PREFIX = "https://img.example.net/vi/"
 
-# Integer count text: optional minus and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Integer count text: optional minus and digits.  (``$`` would also match before a final newline.)
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal or exponent count text, e.g. 12.7, 1e3, -3.9.
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # ---------------------------------------------------------------- time ----
@@ -129,7 +129,7 @@ def coerce_count(text: Column | str) -> Column:
     """
     t = F.trim(_col(text))
     as_int = F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
-    as_num = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double").try_cast("bigint"))
+    as_num = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,19)").try_cast("bigint"))
     return F.coalesce(as_int, as_num, F.lit(0).cast("bigint"))
 
 
@@ -205,7 +205,7 @@ _NUM = r"([0-9]+(?:\.[0-9]+)?)"
 # ISO-8601 duration of weeks, days, hours, minutes and seconds, at least one part.
 DURATION_PATTERN = (
     r"^P(?=[0-9]|T[0-9])(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?"
-    r"(?:T(?=[0-9])(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?$"
+    r"(?:T(?=[0-9])(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?\z"
 )
 _DURATION_WEIGHTS = (604_800, 86_400, 3_600, 60, 1)
 

@@ -109,6 +109,7 @@ def test_relevance_needs_one_category_outside_the_denylist(spark, tables, cats,
 
 @pytest.mark.parametrize("text,value", [
     ("12", 12), (" 7 ", 7), ("12.7", 12), ("1e3", 1000), ("-3.9", -3), ("", 0), ("n/a", 0), (None, 0),
+    ("9007199254740993.7", 9007199254740993), ("-9007199254740993e0", -9007199254740993), ("5\n", 0), ("1e400", 0),
 ])
 def test_count_text_coercion(spark, tables, text, value):
     root = run(tables, [video("v1", ms(10))], [stat("v1", ms(10), views=text, likes="0", comments="0")],

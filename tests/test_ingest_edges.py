@@ -129,6 +129,7 @@ def meta_row(rid, items, cid="c1", error=None):
 @pytest.mark.parametrize("duration,seconds", [
     ("PT4M13S", 253.0), ("P1DT2H3M4S", 93784.0), ("P0D", 0.0), ("P1W", 604800.0), ("PT1.5S", 1.5),
     ("P1M", None), ("PT", None), ("junk", None), ("-PT1S", None), ("P1Y", None),
+    ("PT4M13S\n", None),
 ])
 def test_duration_seconds(spark, tables, duration, seconds):
     root = tables(metadata_pages=([meta_row("r1", [meta_item(duration)])], META))
@@ -142,7 +143,8 @@ def test_duration_seconds(spark, tables, duration, seconds):
         assert "region_restriction" not in rows[0].asDict()
 
 
-@pytest.mark.parametrize("likes,strict_value", [("3", 3), (None, None), ("absent", "rejected"), ("x", "rejected")])
+@pytest.mark.parametrize("likes,strict_value", [("3", 3), (None, None), ("absent", "rejected"), ("x", "rejected"),
+                                                ("5\n", "rejected")])
 def test_statistics_strict_and_lenient(spark, tables, likes, strict_value):
     stats = {"viewCount": "1", "commentCount": "3", "favoriteCount": "0"}
     if likes != "absent":
