@@ -14,6 +14,7 @@ from sightline.plans import (
     assets,
     collection,
     comments,
+    crawl,
     digest,
     erasure,
     events,
@@ -23,6 +24,7 @@ from sightline.plans import (
     keywords,
     messages,
     metadata,
+    schedule,
     search,
 )
 from sightline.streaming import jobs as streams
@@ -110,6 +112,8 @@ JOBS: dict[str, Job] = {
     # remote I/O
     "fetch_pages": fetch.fetch_pages,
     "fetch_assets": fetch.fetch_assets,
+    "resumable_crawl": crawl.resumable_crawl,
+    "request_schedule": schedule.request_schedule,
     "collection_run": collection.collection_run,
     "video_erasure": erasure.video_erasure,
     # streams
