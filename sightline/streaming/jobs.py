@@ -28,12 +28,15 @@ from sightline.sources.remote import post_json
 from sightline.sources.tables import read_table, table_path
 from sightline.streaming.sinks import (
     BATCH,
+    FRESH,
     KeyedBatches,
     current_rows,
     greatest_values,
     output_path,
+    read_batch,
     read_batches,
     write_batch,
+    write_keyed,
 )
 
 FORWARD_FIELDS = ("video_id", "data_owner", "relevance_language", "title", "description",
@@ -88,6 +91,11 @@ def _start(df: DataFrame, sink, out_dir: str, name: str, available_now: bool,
     return writer.start()
 
 
+def _start_keyed(src: DataFrame, sink: KeyedBatches, out_dir: str, name: str, available_now: bool) -> StreamingQuery:
+    _use_disk_backed_state(src.sparkSession)
+    return _start(sink.landings(src), sink, out_dir, name, available_now, output_mode="update")
+
+
 def _fresh_dir(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
 
@@ -127,7 +135,7 @@ def start_search_ingest(spark: SparkSession, root: str, out_dir: str, owner: str
                         {"videos": "search_id", "searches": "id", "rejected_hits": "request_id"},
                         prepare=search.usable_search_pages)
     src = landing_stream(spark, root, "search_pages", max_files_per_trigger)
-    return _start(src, sink, out_dir, "search_ingest", available_now)
+    return _start_keyed(src, sink, out_dir, "search_ingest", available_now)
 
 
 def search_ingest_stream(spark: SparkSession, root: str, owner: str = search.DEFAULT_OWNER) -> DataFrame:
@@ -159,7 +167,7 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
     keys.update(outcomes="content_id", rejected_parts="content_id")
     sink = KeyedBatches(out_dir, "content_id", compute, keys, prepare=metadata.decoded_responses)
     src = landing_stream(spark, root, "metadata_pages", max_files_per_trigger)
-    return _start(src, sink, out_dir, "metadata_ingest", available_now)
+    return _start_keyed(src, sink, out_dir, "metadata_ingest", available_now)
 
 
 def metadata_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +199,7 @@ def start_comment_ingest(spark: SparkSession, root: str, out_dir: str,
                          "crawl_status": "content_id"},
                         prepare=comments.landed_comment_pages)
     src = landing_stream(spark, root, "comment_pages", max_files_per_trigger)
-    return _start(src, sink, out_dir, "comment_ingest", available_now)
+    return _start_keyed(src, sink, out_dir, "comment_ingest", available_now)
 
 
 def comment_stream(spark: SparkSession, root: str, owner: str = comments.DEFAULT_OWNER) -> DataFrame:
@@ -216,12 +224,6 @@ def start_thumbnail_ingest(spark: SparkSession, root: str, out_dir: str,
     """
     store_dir = os.path.join(out_dir, "blobs")
 
-    def manifest(staged: DataFrame) -> dict[str, DataFrame]:
-        once = staged.dropDuplicates(["fetch_id"])
-        return {"video_thumbnails": assets.manifest_rows(once, owner, base)}
-
-    manifest_sink = KeyedBatches(out_dir, "fetch_id", manifest, {"video_thumbnails": "fetch_id"})
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         ok = assets.successful_fetches(batch)
         known = read_table(batch.sparkSession, root, "stored_assets", ["image_hash"])
@@ -230,7 +232,9 @@ def start_thumbnail_ingest(spark: SparkSession, root: str, out_dir: str,
             known = known.unionByName(written.where(F.col(BATCH) < batch_id).select("image_hash"))
         fresh = assets.blobs_not_stored(ok, known)
         write_batch(assets.new_blob_rows(batch, fresh), store_dir, batch_id)
-        manifest_sink(ok, batch_id)
+        # A download lands whole, so its manifest row needs no earlier landing.
+        write_keyed(assets.manifest_rows(ok.dropDuplicates(["fetch_id"]), owner, base), "fetch_id", out_dir,
+                    "video_thumbnails", batch_id)
 
     src = landing_stream(spark, root, "image_fetches", max_files_per_trigger)
     return _start(src, sink, out_dir, "thumbnail_ingest", available_now)
@@ -264,7 +268,7 @@ def start_decode_video_events(spark: SparkSession, root: str, out_dir: str,
 
     sink = KeyedBatches(out_dir, "key", compute, {"decoded": "key_text", "quarantine": "key"})
     src = landing_stream(spark, root, "video_events", max_files_per_trigger)
-    return _start(src, sink, out_dir, "decode_video_events", available_now)
+    return _start_keyed(src, sink, out_dir, "decode_video_events", available_now)
 
 
 # -------------------------------------------------------------- forward ----
@@ -283,8 +287,9 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Forward new sightings of one keyword to an HTTP endpoint, one receipt per delivery.
 
-    A message is delivered once per key: keys with a receipt are never posted
-    again, so a restart adds no duplicate deliveries.  A failed POST gets a
+    A message is delivered once per message key: a key that an earlier batch
+    forwarded is not posted again, nor is one that this batch has a receipt for,
+    so restarts and replays add no duplicate deliveries.  A failed POST gets a
     receipt with ``ok`` false and is not retried.
     """
     receipts_dir = os.path.join(out_dir, "receipts")
@@ -292,20 +297,23 @@ def start_video_forward(spark: SparkSession, root: str, out_dir: str, transport=
     def compute(records: DataFrame) -> dict[str, DataFrame]:
         return {"forwarded": forward_rows(decode_records(records), keyword_id)}
 
-    def deliver(session: SparkSession, batch_id: int) -> None:
-        rows = read_batches(session, output_path(out_dir, "forwarded"))
-        pending = rows.where(F.col(BATCH) == batch_id)
-        if files.has_data(session, receipts_dir):
-            done = session.read.parquet(receipts_dir).select(F.col("delivery_id").alias("id"))
-            pending = pending.join(done, "id", "left_anti")
+    def deliver(landed: DataFrame, batch_id: int) -> None:
+        session = landed.sparkSession
+        rows = read_batch(session, output_path(out_dir, "forwarded"), batch_id)
+        if rows is None:
+            return
+        sent = forward_rows(decode_records(landed.where(~F.col(FRESH))), keyword_id).select("key_text")
+        receipts = read_batch(session, receipts_dir, batch_id)
+        if receipts is not None:
+            sent = sent.unionByName(receipts.select(F.col("delivery_id").alias("key_text")))
         body = F.to_json(F.struct("id", *FORWARD_FIELDS), {"ignoreNullFields": "false"})
-        receipts = post_json(pending.select(F.col("id").alias("delivery_id"), body.alias("body")),
-                             transport, channel="forward")
-        receipts.write.mode("append").parquet(receipts_dir)
+        pending = rows.join(sent, "key_text", "left_anti").select(F.col("key_text").alias("delivery_id"), body.alias("body"))
+        post_json(pending, transport, channel="forward").write.mode("append").parquet(
+            os.path.join(receipts_dir, f"{BATCH}={batch_id}"))
 
     sink = KeyedBatches(out_dir, "key", compute, {"forwarded": "key_text"}, after=deliver)
     src = landing_stream(spark, root, "video_events", max_files_per_trigger)
-    return _start(src, sink, out_dir, "video_forward", available_now)
+    return _start_keyed(src, sink, out_dir, "video_forward", available_now)
 
 
 def video_forward_stream(spark: SparkSession, root: str, transport=None) -> DataFrame:
@@ -330,9 +338,12 @@ def delivery_receipts(spark: SparkSession, root: str, transport=None,
     rows = digest_payloads(daily_digest(spark, root, run_date, top_n))
     bodies = rows.where(F.col("channel") == "http").select(
         F.get_json_object("body", "$.id").alias("delivery_id"), "body")
-    receipts = os.path.join(out, "receipts")
-    post_json(bodies, transport, channel="digest").write.mode("append").parquet(receipts)
-    return spark.read.parquet(receipts)
+    digest = os.path.join(out, "digest_receipts")
+    receipts = post_json(bodies, transport, channel="digest")
+    receipts.write.parquet(digest)
+    sent = spark.read.schema(receipts.schema).parquet(digest)
+    forwarded = read_batches(spark, os.path.join(out, "receipts"))
+    return sent if forwarded is None else sent.unionByName(forwarded.drop(BATCH))
 
 
 # ----------------------------------------------------- stateful streams ----

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.plans import comments, history, search
 from sightline.streaming import jobs as streams
-from sightline.streaming.sinks import current_rows, greatest_values
+from sightline.streaming.sinks import KeyedBatches, current_rows, greatest_values
 
 
 def split_landing(spark, src_root: str, name: str, dst_root: str, parts: int) -> list[str]:
@@ -250,3 +250,36 @@ def test_latest_snapshot_lower_bound_at_or_below_chosen_times_changes_nothing(sp
         assert diff_results(bounded.toPandas(), full.toPandas()) is None
     above = history.latest_snapshot(spark, sf001, lower_ms=lowest + 1)
     assert above.count() < full.count()
+
+
+def test_a_batch_reads_only_files_that_hold_its_keys(spark, tmp_path):
+    root, out, read = str(tmp_path / "landing zone+1"), str(tmp_path / "out"), []
+    for n in range(5):  # the last file repeats a key of the third
+        land_rows(spark, root, "pages", [(f"k{n}", n), (f"k{2 if n == 4 else -n}", n)], "k string, v int")
+        os.utime(max(glob.glob(f"{root}/pages.parquet/*.parquet"), key=os.path.getctime), (n + 1e9, n + 1e9))
+
+    def count_files(rows):
+        read.append(len(rows.inputFiles()))
+        return rows
+
+    sink = KeyedBatches(out, "k", lambda rows: {"sums": rows.groupBy("k").agg(F.sum("v").alias("v"))}, {"sums": "k"},
+                        prepare=count_files)
+    src = streams.landing_stream(spark, root, "pages", 1)
+    streams._start_keyed(src, sink, out, "sums", True).awaitTermination()
+    assert read == [1] * 4 + [2]
+    sums = {r["k"]: r["v"] for r in current_rows(spark, out, "sums").collect()}
+    assert len(sums) == 8 and sums["k2"] == 2 + 4 and sums["k0"] == 0
+
+
+def test_a_message_without_an_id_is_sent_once_though_it_repeats(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int"
+    record = lambda key, offset, **fields: (
+        bytearray(key), bytearray(json.dumps({"keyword_id": 1} | fields).encode()), "videos", 0, offset, None, 0)
+    land_rows(spark, root, "video_events", [record(b"a", 1), record(b"b", 2, search_id="s", id="i")], schema)
+    streams.start_video_forward(spark, root, out, available_now=True).awaitTermination()
+    # The producer repeats the first message, and another key carries the second one's id.
+    land_rows(spark, root, "video_events", [record(b"a", 3), record(b"c", 4, search_id="s", id="i")], schema)
+    streams.start_video_forward(spark, root, out, available_now=True).awaitTermination()
+    receipts = spark.read.parquet(os.path.join(out, "receipts")).collect()
+    assert sorted(r["delivery_id"] for r in receipts) == ["a", "b", "c"]
