@@ -1,10 +1,11 @@
 """Find texts that contain benchmark items, also with their sentences reordered: greedy string tiling.
 
-Seeds are runs of five words that a text and an item share, found by a join on
-their running (Karp-Rabin) hashes.  Neighbouring seeds on one diagonal make up
-a match.  The longest match becomes a tile, its words are marked on both
-sides, and the search repeats among the unmarked words.  The share of an item's
-words under tiles is its coverage; order plays no part in it.
+Seeds are runs of five words that a text and an item share; a join on their
+hashes finds the pairs with enough of them.  For each pair, running
+(Karp-Rabin) hashes find the longest match among words not yet marked; it
+becomes a tile, its words are marked on both sides, and the search repeats.
+The share of an item's words under tiles is its coverage; order plays no part
+in it.
 """
 
 from __future__ import annotations
@@ -16,63 +17,111 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.grams import passage_grams, with_grams
-from sightline.llm.tables import KEY, keyed, original_id
+from sightline.llm.grams import broadcast_if_few, with_grams
+from sightline.llm.tables import KEY, keyed, materialize, original_id
+from sightline.llm.words import RunningHash
 from sightline.sources.tables import read_table
 
 SEED_WORDS = 5
 COVERAGE = 0.8
 
 
-def tile(text_at: np.ndarray, item_at: np.ndarray, size: int) -> list[int]:
-    """Lengths of the tiles that the seeds ``(text_at, item_at)`` allow, longest first.
+class _Side:
+    """Seeds of one text by position, and which of them have no marked word."""
 
-    Each seed stands for ``size`` equal words from these positions on.
+    def __init__(self, seeds: np.ndarray, others: np.ndarray):
+        self.hashes, self.free = RunningHash(seeds, 1), np.isin(seeds, others)
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of each ``n`` free seeds in a row."""
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        start = np.flatnonzero(taken[n:] == taken[:-n])
+        return start, self.hashes.of(start, start + n)
+
+    def mark(self, start: int, n: int, size: int) -> None:
+        self.free[max(0, start - size + 1):start + n + size - 1] = False
+
+
+def tile(text: np.ndarray, item: np.ndarray, size: int) -> list[int]:
+    """Lengths in words of the tiles that a text and an item share, longest first.
+
+    Both are given as hashes of ``size`` words from each position on.  Of equally
+    long matches the one that starts earliest in the text, measured from its
+    place in the item, comes first.  Memory is proportional to the texts,
+    however often their words repeat.
     """
-    order = np.lexsort((text_at, text_at - item_at))
-    text_at, item_at = np.asarray(text_at)[order], np.asarray(item_at)[order]
-    marked_text, marked_item, tiles = set(), set(), []
-    while len(text_at):
-        opens = np.ones(len(text_at), bool)
-        opens[1:] = (np.diff(text_at) != 1) | (np.diff(text_at - item_at) != 0)
-        first = np.flatnonzero(opens)
-        runs = np.diff(np.append(first, len(text_at)))
-        best = int(np.argmax(runs))  # of equal runs, the first diagonal's
-        length, a, b = int(runs[best]) + size - 1, int(text_at[first[best]]), int(item_at[first[best]])
-        tiles.append(length)
-        # A seed is lost if any of its words is now marked.
-        free = ((text_at + size <= a) | (text_at >= a + length)) & ((item_at + size <= b) | (item_at >= b + length))
-        text_at, item_at = text_at[free], item_at[free]
-    return tiles
+    text, item = (np.asarray(x).view(np.uint64) for x in (text, item))
+    sides, tiles = (_Side(text, item), _Side(item, text)), []
+    longest = min(len(text), len(item))
+    while True:
+        fits, too_long = 0, longest + 1
+        while fits + 1 < too_long:  # a part of a match is a match, so halving finds the longest
+            n = (fits + too_long) // 2
+            if np.isin(sides[0].windows(n)[1], sides[1].windows(n)[1]).any():
+                fits = n
+            else:
+                too_long = n
+        if not fits:
+            return tiles
+        (a, in_text), (b, in_item) = (side.windows(fits) for side in sides)
+        order = np.lexsort((b, in_item))
+        last = np.searchsorted(in_item[order], in_text, "right") - 1  # the latest equal window of the item
+        equal = (last >= 0) & (in_item[order[last]] == in_text)
+        a, b = a[equal], b[order[last[equal]]]
+        best = np.lexsort((a, a - b))[0]
+        for side, start in zip(sides, (a[best], b[best]), strict=True):
+            side.mark(int(start), fits, size)
+        tiles.append(fits + size - 1)
+        longest = fits
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = SEED_WORDS,
                  coverage: float = COVERAGE) -> DataFrame:
     """``(_id, _hash, item_id, coverage, longest, tiles)`` of texts that cover at least ``coverage`` of an item.
 
-    Words are compared without case and punctuation.  Items of fewer than
-    ``size`` words, null or empty ones among them, can't be told from ordinary
-    phrases and match nothing; nor do null texts.  Benchmark rows that repeat
-    both id and text count once.  Other columns are ignored.
+    Words are compared without case and punctuation.  An item of fewer than
+    ``size`` words matches where it stands whole.  Null texts, and items without
+    a word, match nothing.  Rows that repeat both id and text count once, in
+    either table.  An empty table gives an empty result.  Other columns are
+    ignored.
     """
-    items = benchmark.select(F.col("item_id"), F.xxhash64("text").alias("item"),
-                             F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct()
-    seeds = (with_grams(keyed(docs).withColumn("text", F.lower("text")), KEY, size)
-             .select(*KEY, F.posexplode("grams").alias("at", "gram"))
-             .join(passage_grams(items, ["item_id", "item"], size), "gram"))
-    # One group holds one text's seeds for one item; repeated rows add none.
-    pairs = seeds.groupBy(*KEY, "item_id", "item", "passage_words").agg(
-        F.collect_set(F.struct("at", "passage_at")).alias("seeds"))
+    item = ["item_id", "item"]
+    texts = keyed(docs).withColumn("text", F.lower("text"))
+    passages = materialize(with_grams(benchmark.select(
+        "item_id", F.xxhash64("text").alias("item"), F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct(), item, size)
+        .withColumnsRenamed({"n_words": "passage_words", "grams": "passage"}))
+
+    def sharing(passage_seeds: DataFrame, n: int) -> DataFrame:
+        return (with_grams(texts, KEY, n).select(*KEY, F.explode(F.array_distinct("grams")).alias("gram"))
+                .join(broadcast_if_few(passage_seeds), "gram"))
+
+    seeds = passages.select(*item, "passage_words", F.explode("passage").alias("gram")).groupBy(
+        *item, "passage_words", "gram").agg(F.count(F.lit(1)).alias("places"))
+    # Each tile holds a seed for at least every size-th of its words, so fewer places can't cover enough.
+    enough = F.col("places") * size >= F.col("passage_words") * coverage - 1e-6
+    pairs = materialize(sharing(seeds, size).groupBy(*KEY, *item, "passage_words").agg(
+        F.sum("places").alias("places")).where(enough).drop("places"))
+    # Written first, so Spark knows how few texts are left and need not shuffle the others.
+    left = with_grams(texts.join(pairs.select(*KEY), KEY, "left_semi").dropDuplicates(KEY), KEY, size)
 
     @F.pandas_udf("array<int>")
-    def tiles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda s: tile(np.array([x["at"] for x in s]), np.array([x["passage_at"] for x in s]), size))
+    def tiles(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for text, passage in batches:
+            yield pd.Series([tile(a, b, size) for a, b in zip(text, passage, strict=True)], dtype=object)
 
-    found = pairs.withColumn("_tiles", tiles("seeds"))
+    tiled = left.join(pairs, KEY).join(passages.select(*item, "passage"), item).select(
+        *KEY, "item_id", "passage_words", tiles("grams", "passage").alias("_tiles"))
     covered = F.aggregate("_tiles", F.lit(0), lambda a, x: a + x) / F.col("passage_words")
-    return found.select(*KEY, "item_id", covered.alias("coverage"), F.array_max("_tiles").alias("longest"),
-                        F.size("_tiles").alias("tiles")).where(F.col("coverage") >= coverage)
+    found = tiled.select(*KEY, "item_id", covered.alias("coverage"), F.array_max("_tiles").alias("longest"),
+                         F.size("_tiles").alias("tiles")).where(F.col("coverage") >= coverage)
+    short = passages.where((F.col("passage_words") > 0) & (F.col("passage_words") < size))
+    for row in short.select("passage_words").distinct().collect():  # at most size - 1 lengths
+        n = row["passage_words"]
+        whole = with_grams(benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct(),
+                           ["item_id"], n).where(F.col("n_words") == n)
+        found = found.unionByName(sharing(whole.select("item_id", F.col("grams")[0].alias("gram")).distinct(), n).select(
+            *KEY, "item_id", F.lit(1.0).alias("coverage"), F.lit(int(n)).alias("longest"), F.lit(1).alias("tiles")).distinct())
+    return found
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

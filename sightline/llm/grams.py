@@ -43,13 +43,17 @@ def with_grams(rows: DataFrame, key: list[str], size: int) -> DataFrame:
     return rows.select(*key, "text").mapInArrow(grams, f"{types}, n_words long, grams array<long>")
 
 
-def passage_grams(passages: DataFrame, key: list[str], size: int) -> DataFrame:
-    """``(gram, *key, at, n_words)`` of the passages, broadcast if there are few enough.
+def broadcast_if_few(grams: DataFrame) -> DataFrame:
+    """Send rows of passage grams to every task if there are few enough.
 
     Counting comes first, so a collection of passages that has outgrown an
     executor's memory is joined by a shuffle instead.
     """
-    found = with_grams(passages, key, size).select(
+    return F.broadcast(grams) if grams.count() <= BROADCAST_GRAMS else grams
+
+
+def passage_grams(passages: DataFrame, key: list[str], size: int) -> DataFrame:
+    """``(*key, passage_words, passage_at, gram)`` of the passages, broadcast if there are few enough."""
+    return broadcast_if_few(with_grams(passages, key, size).select(
         *[F.col(k) for k in key], F.col("n_words").alias("passage_words"),
-        F.posexplode("grams").alias("passage_at", "gram"))
-    return F.broadcast(found) if found.count() <= BROADCAST_GRAMS else found
+        F.posexplode("grams").alias("passage_at", "gram")))

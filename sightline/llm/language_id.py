@@ -3,9 +3,10 @@
 Every language has a tree of byte contexts, up to three bytes deep, with the
 counts of what followed them in its sample.  A byte costs its code length in
 the deepest context that the language knows; a byte not seen there first costs
-an escape to the next shorter context.  The language that encodes the whole
-text in the fewest bits wins.  Counts are frozen after training, so all code
-lengths are worked out once, into one table over contexts and bytes.
+an escape to the next shorter context, and in the end one to all 256 values.
+The language that encodes the whole text in the fewest bits wins.  Counts are
+frozen after training, so the code length of every string of up to four bytes
+that occurs in a sample is worked out once.
 """
 
 from __future__ import annotations
@@ -21,58 +22,80 @@ from sightline.llm.samples import held_out, labelled_sample
 from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
-#: Training rows of each language, and characters taken of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 400, 10_000
-#: Byte values with symbols of their own; rarer ones share symbol 0.
-SYMBOLS = 127
+#: Training rows of each language.
+SAMPLE_ROWS = 400
+#: Bytes of context.
+DEPTH = 3
 _SLICE = 1 << 20
 
 
-def _extend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities in contexts with these follower counts, escaping to those of the shorter contexts."""
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    weight = np.maximum(total + kinds, 1)
-    escape = np.where(total > 0, kinds / weight, 1.0)
-    return np.where(counts > 0, counts / weight, escape * shorter)
+def _grams(data: np.ndarray, size: int) -> np.ndarray:
+    """All strings of ``size`` bytes as numbers, the last byte lowest."""
+    return sum(data[i:len(data) - size + 1 + i].astype(np.uint32) << np.uint32(8 * (size - 1 - i)) for i in range(size))
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``known``, and which of them are there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
 class ContextTrees:
-    """Code lengths of all languages, learned from ``{language: texts}``."""
+    """Code lengths in all languages, learned from ``{language: texts}``.
+
+    For each depth there are the strings of a context and its next byte that any
+    language knows, with their code lengths in every language, and the contexts
+    with the cost of an escape from them.
+    """
 
     def __init__(self, texts: dict[str, list[str]]):
         self.languages = sorted(texts)
-        streams = {k: np.frombuffer("".join("\n\n\n" + t for t in v).encode(), np.uint8) for k, v in texts.items()}
-        seen = sum((np.bincount(s, minlength=256) for s in streams.values()), np.zeros(256, np.int64))
-        common = np.argsort(-seen, kind="stable")[:SYMBOLS]
-        common = np.sort(common[seen[common] > 0])
-        self.symbol = np.zeros(256, np.int64)
-        self.symbol[common] = np.arange(1, len(common) + 1)
-        a = self.size = len(common) + 1
-        coded = {k: self.symbol[s] for k, s in streams.items()}
-        deep = {k: (s[:-3] * a + s[1:-2]) * a + s[2:-1] for k, s in coded.items()}
-        known = np.unique(np.concatenate([*deep.values(), np.zeros(0, np.int64)]))
-        # Where a text stands: a known context of three bytes, else its last two.
-        self.state = np.tile(np.arange(a * a, dtype=np.int32), a)
-        self.state[known] = a * a + np.arange(len(known))
-        bits = np.empty((a * a + len(known), a, len(self.languages)), np.float32)
-        for k, name in enumerate(self.languages):
-            s = coded[name]
-            count = lambda context, n: np.bincount(context * a + s[len(s) - len(context):], minlength=n * a).reshape(n, a)
-            order0 = _extend(count(np.zeros(len(s), np.int64), 1), np.full((1, a), 1 / a))
-            order1 = _extend(count(s[:-1], a), order0)
-            order2 = _extend(count(s[:-2] * a + s[1:-1], a * a), np.tile(order1, (a, 1)))
-            order3 = _extend(count(np.searchsorted(known, deep[name]), len(known)), order2[known % (a * a)])
-            bits[:, :, k] = -np.log2(np.concatenate([order2, order3]))
-        self.bits = bits.reshape(-1, len(self.languages))
+        streams = [np.frombuffer("".join("\n" * DEPTH + t for t in texts[k]).encode(), np.uint8) for k in self.languages]
+        self.strings, self.bits, self.contexts, self.escape = [], [], [], []
+        for depth in range(DEPTH + 1):
+            seen = [np.unique(_grams(s, depth + 1), return_counts=True) for s in streams]
+            strings = np.unique(np.concatenate([np.zeros(0, np.uint32), *(g for g, _ in seen)]))
+            counts = np.zeros((len(strings), len(seen)))
+            for k, (grams, n) in enumerate(seen):
+                counts[np.searchsorted(strings, grams), k] = n
+            contexts, first = np.unique(strings >> np.uint32(8), return_index=True)
+            add_up = lambda x: np.add.reduceat(x, first, axis=0) if len(first) else x
+            total, kinds = add_up(counts), add_up((counts > 0).astype(float))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
+                weight = np.repeat(total + kinds, np.diff([*first, len(strings)]), axis=0)
+                coded = -np.log2(counts / weight)
+            beyond = np.repeat(escape, np.diff([*first, len(strings)]), axis=0) + self._costs(strings, depth - 1)
+            self.strings.append(strings)
+            self.bits.append(np.where(counts > 0, coded, beyond))
+            self.contexts.append(contexts)
+            self.escape.append(escape)
+
+    def _costs(self, strings: np.ndarray, depth: int) -> np.ndarray:
+        """Bits for the last byte of each string after up to ``depth`` bytes before it."""
+        if depth < 0:
+            return np.full((len(strings), len(self.languages)), 8.0)
+        strings = strings & np.uint32((1 << 8 * (depth + 1)) - 1)
+        at, known = _find(self.strings[depth], strings)
+        costs = np.empty((len(strings), len(self.languages)))
+        costs[known] = self.bits[depth][at[known]]
+        new = strings[~known]
+        if len(new):
+            at, left = _find(self.contexts[depth], new >> np.uint32(8))
+            costs[~known] = self._costs(new, depth - 1)
+            costs[np.flatnonzero(~known)[left]] += self.escape[depth][at[left]]
+        return costs
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language needs for the whole text."""
-        data, a = np.frombuffer(("\n\n\n" + text).encode(), np.uint8), self.size
+        data = np.frombuffer(("\n" * DEPTH + text).encode(), np.uint8)
         total = np.zeros(len(self.languages))
-        for i in range(0, len(data) - 3, _SLICE):
-            s = self.symbol[data[i:i + _SLICE + 3]]
-            state = self.state[(s[:-3] * a + s[1:-2]) * a + s[2:-1]]
-            total += np.take(self.bits, state * np.int64(a) + s[3:], axis=0).sum(0, dtype=np.float64)
+        for i in range(0, len(data) - DEPTH, _SLICE):
+            strings = np.sort(_grams(data[i:i + _SLICE + DEPTH], DEPTH + 1))
+            first = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
+            total += np.diff([*first, len(strings)]) @ self._costs(strings[first], DEPTH)
         return total
 
     def best(self, text: str) -> tuple[str, float]:
@@ -85,9 +108,9 @@ class ContextTrees:
         return self.languages[k], float(1 / np.exp2(-np.minimum(spare, 1000)).sum())
 
 
-def train(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ContextTrees:
+def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> ContextTrees:
     """Learn from at most ``rows`` documents of each ``lang``, outside the held-out fold."""
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), rows, chars)
+    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), rows)
     return ContextTrees({k: [t.lower() for t in g] for k, g in sample.groupby("label")["text"]})
 
 

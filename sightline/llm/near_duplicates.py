@@ -101,7 +101,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket: int = BUCKET) ->
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every document.
+    """``(doc_id, fingerprint, component_id, text_hash)`` for every document.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; their terms are
     runs of ``shingle`` words.  ``component_id`` is the least ``doc_id`` that
@@ -109,7 +109,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
 
     Null and empty texts have fingerprint 0 and are linked like any others.
     Rows with a null id are grouped too, but never name a group unless all its
-    ids are null.  Rows that repeat both id and text count as one document.
+    ids are null.  Rows that repeat both id and text count as one document;
+    ``text_hash`` tells documents apart that share an id.
     Other columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -123,10 +124,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
         "component", F.coalesce("component", "fingerprint"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = named.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels, "fingerprint", "left").select(
+        "doc_id", "fingerprint", "component_id", F.col("_hash").alias("text_hash"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return group_near_duplicates(docs).withColumn("fingerprint", as_hex(F.col("fingerprint")))
+    return group_near_duplicates(docs).select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")

@@ -18,8 +18,8 @@ from sightline.llm.samples import held_out, labelled_sample
 from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
-#: Training rows of each label, and characters taken of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 1_600, 6_000
+#: Training rows of each label.
+SAMPLE_ROWS = 1_600
 ACCEPT = 0.7
 TAPS, STRIDE, DEPTH, FILTERS = 8, 4, 6, 24
 HALF = 128  # bytes in half a chunk
@@ -118,9 +118,9 @@ class ByteNetwork:
         return self
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ByteNetwork:
+def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ByteNetwork:
     """Learn ``labels.quality`` from at most ``rows`` documents of each label, outside the held-out fold."""
-    sample = labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")).distinct(), rows, chars)
+    sample = labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")).distinct(), rows)
     return ByteNetwork().fit([t.encode() for t in sample["text"]], sample["label"].to_numpy(np.float32))
 
 

@@ -25,6 +25,14 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.xxhash64(text).alias("_hash"), text.alias("text"))
 
 
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id and text are not those of a key ``(_id, _hash)``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    keyed_rows = docs.select(row, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"),
+                             F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"))
+    return keyed_rows.join(keys, KEY, "left_anti").select("_row.*")
+
+
 def original_id(docs: DataFrame, id_col: str = "doc_id") -> Column:
     """``_id`` with -1 turned back into null where the ids may be null."""
     return F.nullif(F.col("_id"), F.lit(-1)).cast(docs.schema[id_col].dataType).alias(id_col)

@@ -42,8 +42,47 @@ def test_reordered_and_recased_items_are_leaks(spark, documents):
 
 def test_tiles_do_not_overlap():
     # A text of ten equal words matches an item of six only once.
-    text_at, item_at = np.divmod(np.arange(9 * 5), 5)
-    assert decontaminate.tile(text_at, item_at, 2) == [6]
+    assert decontaminate.tile(np.full(9, 3), np.full(5, 3), 2) == [6]
+
+
+def plain_tiles(text, item, size):
+    """Tiles by comparing all places of two word lists."""
+    text, item, tiles = list(text), list(item), []
+    while True:
+        best = (size - 1, 0, 0)
+        for d in range(1 - len(item), len(text)):  # place in the text less place in the item
+            run = 0
+            for i in range(max(0, d), min(len(text), len(item) + d)):
+                run = run + 1 if text[i] is not None and text[i] == item[i - d] else 0
+                if run > best[0]:
+                    best = (run, i - run + 1, i - run + 1 - d)
+        length, a, b = best
+        if length < size:
+            return tiles
+        tiles.append(length)
+        text[a:a + length] = item[b:b + length] = [None] * length
+
+
+def test_tiles_match_a_plain_search():
+    rng = random.Random(7)
+    seeds = lambda words: np.array([hash(tuple(words[i:i + 3])) for i in range(len(words) - 2)], np.int64)
+    for _ in range(150):
+        item = [rng.randrange(rng.choice([1, 2, 4, 40])) for _ in range(rng.randrange(3, 30))]
+        cut = rng.randrange(len(item))
+        text = [rng.randrange(4) for _ in range(rng.randrange(20))] + item[cut:] + [9] * rng.randrange(3) + item[:cut]
+        assert decontaminate.tile(seeds(text), seeds(item), 3) == plain_tiles(text, item, 3), (text, item)
+
+
+def test_repetitive_texts_and_short_items(spark, documents):
+    docs = documents({1: "same " * 100_000, 2: "Now press the red, button!", 3: "press the big red button", 4: None, 5: ""})
+    docs = docs.union(docs).withColumn("item_id", F.lit("clash"))
+    benchmark = spark.createDataFrame([(1, "same " * 800), (2, "Press the red button"), (3, None), (4, "...")],
+                                      "item_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark)
+    assert sorted((r._id, r.item_id, r.coverage, r.longest, r.tiles) for r in found.collect()) == [
+        (1, 1, 1.0, 800, 1), (2, 2, 1.0, 4, 1)]
+    assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
+    assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
 #: Made-up mail for the test.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightline.llm import language_id, lm_scoring, packing, quality
-from sightline.llm.samples import held_out
+from sightline.llm.samples import held_out, labelled_sample
 
 
 def test_packed_pieces_make_up_every_document(documents):
@@ -48,13 +48,59 @@ def test_languages_of_held_out_texts(documents):
     assert sum(r.out for r in rows) > 20
 
 
-def test_code_lengths_are_a_code(documents):
-    trees = language_id.ContextTrees({"en": ["the cat", "the hat"]})
-    share = np.exp2(-trees.bits[:, 0].reshape(-1, trees.size)).sum(1)
-    assert (share <= 1 + 1e-5).all()
+def plain_code_length(samples, text):
+    """Bits of ``text`` by counting anew for every byte what followed its context in the samples."""
+    samples, data, bits = [b"\n\n\n" + s.encode() for s in samples], b"\n\n\n" + text.encode(), 0.0
+    stream = b"".join(samples)
+    for i in range(3, len(data)):
+        for depth in (3, 2, 1, 0):
+            context = data[i - depth:i]
+            after = [stream[j + depth] for j in range(len(stream) - depth) if stream[j:j + depth] == context]
+            kinds, seen = len(set(after)), after.count(data[i])
+            if after:
+                bits -= np.log2((seen or kinds) / (len(after) + kinds))
+            if seen:
+                break
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_match_counting_by_hand():
+    samples = {"en": ["the cat", "the hat", ""], "ru": ["это кот", "тот"]}
+    trees = language_id.ContextTrees(samples)
+    for text in ("the hat", "tah eht", "", "кот это", "naïve 猫", "the cat " * 30):
+        expected = [plain_code_length(samples[k], text) for k in ("en", "ru")]
+        assert np.allclose(trees.code_lengths(text), expected)
+
+
+def test_code_lengths_are_a_code():
+    trees = language_id.ContextTrees({"en": ["the cat", "the hat"], "ru": ["это кот"]})
+    for context in (b"the", b" ha", b"xyz", "эт".encode()[:3], b"\n\n\n"):
+        after = int.from_bytes(context, "big") * 256 + np.arange(256, dtype=np.uint32)
+        assert (np.exp2(-trees._costs(after.astype(np.uint32), 3)).sum(0) <= 1 + 1e-9).all()
     assert trees.code_lengths("the hat")[0] < trees.code_lengths("tah eht")[0]
 
 
+def test_the_end_of_long_texts_tells_labels_apart(spark, documents):
+    rng = random.Random(3)
+    opening = " ".join(rng.choice(LANGUAGES["en"]) for _ in range(4_000))
+    good = {i: i % 2 for i in range(120)}
+    docs = documents({i: opening + (" and so it ends" if g else " $$$ $$$ $$$ $$$") * 40 for i, g in good.items()})
+    labels = spark.createDataFrame(list(good.items()), "doc_id long, quality int")
+    rows = quality.score_quality(docs, quality.train(docs, labels)).select("_row.doc_id", "score").where(held_out()).collect()
+    assert len(rows) > 15 and all((r.score >= quality.ACCEPT) == bool(good[r.doc_id]) for r in rows)
+
+
+def test_a_label_gives_no_more_rows_than_asked_for(spark, documents):
+    docs = documents({i: str(i) for i in range(4_000)})
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 20, "rare").otherwise("hot").alias("label"))
+    found = labelled_sample(docs, labels, 50)
+    assert found["label"].value_counts().to_dict()["hot"] == 50
+    assert 10 <= (found["label"] == "rare").sum() <= 20
+    assert found.equals(labelled_sample(docs.repartition(7), labels, 50))
+
+
 def test_quality_of_held_out_texts(spark, documents):
     rng = random.Random(2)
     good = {i: rng.random() < 0.6 for i in range(300)}
