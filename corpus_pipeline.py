@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm import decontaminate, near_duplicates, packing, quality, substring_dedup
-from sightline.llm.tables import materialize
+from sightline.llm.tables import KEY, materialize, without
 from sightline.sources.tables import read_table
 
 
@@ -22,9 +22,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates, and all without an id."""
+    """The document with the least id of every group of near duplicates, and all without an id.
+
+    Of rows that repeat both id and text one stays.
+    """
     groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").cast("long").alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = without(docs, others)
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    repeats = docs.groupBy("doc_id", text).count().where("count > 1")
+    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,7 +43,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontaminate.contaminated(docs, read_table(spark, root, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select(F.col("_id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    return without(docs, materialize(leaks.select(*KEY).distinct()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
