@@ -165,7 +165,7 @@ def start_metadata_ingest(spark: SparkSession, root: str, out_dir: str,
 
     keys = {name: "id" for name in metadata.PART_TABLES}
     keys.update(outcomes="content_id", rejected_parts="content_id")
-    sink = KeyedBatches(out_dir, "content_id", compute, keys, prepare=metadata.decoded_responses)
+    sink = KeyedBatches(out_dir, "content_id", compute, keys, prepare=metadata.complete_responses)
     src = landing_stream(spark, root, "metadata_pages", max_files_per_trigger)
     return _start_keyed(src, sink, out_dir, "metadata_ingest", available_now)
 

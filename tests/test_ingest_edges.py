@@ -143,6 +143,15 @@ def test_duration_seconds(spark, tables, duration, seconds):
         assert "region_restriction" not in rows[0].asDict()
 
 
+def test_stored_snippet_and_status_have_the_typed_columns_of_their_jobs(spark, tables, tmp_path):
+    item = meta_item() | {"snippet": {"title": "t", "tags": ["a"], "newField": 5}, "status": {"embeddable": True}}
+    root = tables(metadata_pages=([meta_row("r1", [item])], META))
+    paths = metadata.write_metadata_parts(spark, root, str(tmp_path / "parts"))
+    for name, job in (("video_snippet", metadata.snippet_part), ("video_status", metadata.status_part)):
+        stored, row = spark.read.parquet(paths[name]).drop("_timestamp"), job(spark, root)
+        assert stored.dtypes == row.dtypes and stored.collect() == row.collect() != []
+
+
 @pytest.mark.parametrize("likes,strict_value", [("3", 3), (None, None), ("absent", "rejected"), ("x", "rejected"),
                                                 ("5\n", "rejected")])
 def test_statistics_strict_and_lenient(spark, tables, likes, strict_value):
