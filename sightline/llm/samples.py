@@ -26,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
     known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    few = known.join(sizes, "label").where(place * F.col("_size") <= F.lit((2 * per_label + 100) << 30))
+    # One row per label, of which the driver gets a sample each, so these fit anywhere.
+    few = known.join(F.broadcast(sizes), "label").where(place * F.col("_size") <= F.lit((2 * per_label + 100) << 30))
     chosen = top_k_per_group(few.select("doc_id", "label"), ["label"], per_label, [place, F.col("doc_id")])
     # At most per_label rows for each label, so the broadcast is bounded.
     found = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
