@@ -4,12 +4,16 @@ Every pair of neighbouring words of a text is joined to the pairs of known
 notices.  A shared pair votes for the diagonal ``position in text - position in
 notice``; a notice that stands in the text gathers its votes on one diagonal,
 or on neighbouring ones if words were added or left out.  Neighbouring
-diagonals are merged, and a span counts if enough of the notice's words stand
-in it.
+diagonals are merged.  A span is checked for its words: enough of the notice must
+stand in it, and few others.  Where spans of several notices overlap, the one
+with the most words of its notice wins, so a longer name such as
+"Attribution-ShareAlike" is not taken for the shorter one inside it.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,19 +27,49 @@ PHRASES = [
     ("apache", "apache license"),
     ("gpl", "general public license"),
 ]
-#: Notices that may differ in a few words: (label, notice).
-NOTICES = [
+#: Notices that may differ in a few words: (label, notice).  Those without a label only look like one.
+WORDED_NOTICES = [
     ("mit", "released under the MIT License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files"),
     ("apache", "licensed under the Apache License, Version 2.0"),
     ("gpl", "licensed under the GNU General Public License, version 3"),
+    ("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "licensed under the GNU Affero General Public License"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("bsd", "redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
     ("mpl", "subject to the terms of the Mozilla Public License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "Creative Commons Zero"),
+    ("cc0", "CC0 1.0 Universal"),
     ("all-rights-reserved", "all rights reserved"),
+    (None, "not all rights reserved"),
 ]
+#: Restrictions of Creative Commons licenses: code and spellings.
+RESTRICTIONS = {
+    "nc": ["NonCommercial", "Non Commercial"],
+    "nd": ["NoDerivatives", "NoDerivs", "No Derivatives"],
+    "sa": ["ShareAlike", "Share Alike"],
+}
+VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
+
+def creative_commons_notices() -> list[tuple[str, str]]:
+    """The six licenses by full name and by code with version."""
+    notices = []
+    for codes in ([], ["nc"], ["nd"], ["sa"], ["nc", "nd"], ["nc", "sa"]):
+        label = "-".join(["cc", "by", *codes])
+        notices += [(label, " ".join(["Creative Commons Attribution", *names]))
+                    for names in product(*[RESTRICTIONS[c] for c in codes])]
+        notices += [(label, f"{label} {version}") for version in VERSIONS]
+    return notices
+
+
+NOTICES = WORDED_NOTICES + creative_commons_notices()
 #: Words by which a notice may be longer or shorter in the text.
 SLACK = 2
 #: Share of a notice's word pairs that must stand in a span.
@@ -43,7 +77,7 @@ SUPPORT = 0.8
 
 
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
-                  notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+                  notices: list[tuple[str | None, str]] = NOTICES) -> DataFrame:
     """License labels of every document, with the places of the word-for-word phrases.
 
     Words are runs of ASCII letters and digits and of all characters beyond
@@ -71,12 +105,25 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
     # Exact phrases keep to one diagonal; a notice's diagonals within SLACK of each other are one span.
     by_start = Window.partitionBy(*KEY, "notice").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(by_start) > SLACK)
+    last_pair = F.col("start") + F.array_max("pairs")
     spans = (diagonals.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy(*KEY, "n_words", "notice", "label", "exact", "passage_words", "span")
-             .agg(F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("_n"))
+             .agg(F.min("start").alias("start"), F.min(F.col("start") + F.array_min("pairs")).alias("first"),
+                  F.max(last_pair).alias("last"), F.size(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("_n"))
              .withColumn("share", F.col("_n") / (F.col("passage_words") - 1)))
-    found = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(SUPPORT)
+    # A span from the first to the last shared pair may hold no more than SLACK words besides the notice's.
+    right_words = (F.col("share") >= SUPPORT) & (F.col("last") - F.col("first") + 2 <= F.col("passage_words") + SLACK)
+    spans = spans.withColumn("_found", F.when(F.col("exact"), F.col("share") == 1).otherwise(right_words))
+    # Overlapping spans of notices are one place, which belongs to the notice with the most words there.
+    rival = F.coalesce(F.col("_found") & ~F.col("exact"), F.lit(False))
+    by_place = Window.partitionBy(*KEY, rival).orderBy("first", "last", "notice")
+    reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    best = Window.partitionBy(*KEY, rival, "_place").orderBy(F.desc("_n"), F.desc("share"), "notice")
+    spans = (spans.withColumn("_opens", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int"))
+             .withColumn("_place", F.sum("_opens").over(by_place))
+             .withColumn("_wins", ~rival | (F.row_number().over(best) == 1)))
+    found = F.col("_found") & F.col("_wins") & F.col("label").isNotNull()
     base = found & F.col("exact")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return spans.groupBy(*KEY, "n_words").agg(

@@ -27,6 +27,32 @@ def test_a_notice_with_an_added_word_is_found(documents):
     assert (row.labels, row.base_labels) == ("bsd", "")
 
 
+#: Notices as they stand in texts, and the label each must get.
+STATED = {
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+    "Creative Commons Attribution-NonCommercial-NoDerivs 2.0": "cc-by-nc-nd",
+    "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "Licensed under CC BY 4.0": "cc-by",
+    "see CC BY-NC-SA 4.0 for terms": "cc-by-nc-sa",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the Software)": "mit",
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "gpl,lgpl",
+    "Copyright 2020. All rights reserved.": "all-rights-reserved",
+    "Not all rights reserved here": "",
+    "all the rights of a reserved seat": "",
+    "Please cc me by mail": "",
+    "CC BY 4.0 for texts, CC BY-SA 4.0 for images": "cc-by,cc-by-sa",
+}
+
+
+def test_the_best_notice_names_the_license(documents):
+    texts = dict(enumerate(STATED))
+    rows = license_scan.scan_licenses(documents(texts)).collect()
+    assert {texts[r._id]: r.labels for r in rows} == STATED
+    assert license_scan.scan_licenses(documents(texts).limit(0)).count() == 0
+
+
 def test_reordered_and_recased_items_are_leaks(spark, documents):
     rng = random.Random(0)
     words = [f"w{i}" for i in range(60)]
