@@ -109,8 +109,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = SEED_WORDS,
         for text, passage in batches:
             yield pd.Series([tile(a, b, size) for a, b in zip(text, passage, strict=True)], dtype=object)
 
-    tiled = left.join(pairs, KEY).join(passages.select(*item, "passage"), item).select(
-        *KEY, "item_id", "passage_words", tiles("grams", "passage").alias("_tiles"))
+    # Written, so that a task runs one kind of Python worker at a time and not two.
+    sides = materialize(left.join(pairs, KEY).join(passages.select(*item, "passage"), item))
+    tiled = sides.select(*KEY, "item_id", "passage_words", tiles("grams", "passage").alias("_tiles"))
     covered = F.aggregate("_tiles", F.lit(0), lambda a, x: a + x) / F.col("passage_words")
     found = tiled.select(*KEY, "item_id", covered.alias("coverage"), F.array_max("_tiles").alias("longest"),
                          F.size("_tiles").alias("tiles")).where(F.col("coverage") >= coverage)
