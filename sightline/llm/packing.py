@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ END_OF_DOCUMENT = 2
 #: Share of a sequence that a class may leave empty before its pieces are cut.
 WASTE = 0.02
 _CACHED_WORDS = 500_000
+#: Pieces that a task returns at once; their ids take most of its memory.
+_PIECES = 1_000
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -147,6 +150,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_p
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         tokens = _word_tokens(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         packer, end = Packer(capacity, TaskContext.get().partitionId() << 32), np.array([END_OF_DOCUMENT], "<u4")
 
@@ -159,7 +163,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_p
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 packer.add(None if pd.isna(doc_id) else int(doc_id), np.concatenate([tokens.encode(text), end]))
-                if len(packer.done) >= 10_000:
+                if len(packer.done) >= _PIECES:
                     yield packed()
         packer.finish()
         yield packed()
