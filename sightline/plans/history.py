@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
@@ -27,10 +27,10 @@ from sightline.functions.columns import (
     topic_label,
     utc_text_day,
 )
+from sightline.operators.keyed_table import merge_rows, read_rows
 from sightline.operators.ranking import top_k_per_group
 from sightline.operators.snapshots import latest_row, latest_rows
 from sightline.session import ensure_utc
-from sightline.sources import files
 from sightline.sources.tables import read_history
 
 HISTORIES = ("video_history", "statistics_history", "topic_history")
@@ -115,6 +115,14 @@ def engagement_scores(spark: SparkSession, root: str, view_weight: int = 1, like
 
 STATE_VIDEO = ("_timestamp", "created_at", "id", "search_id", "title", "channel_id", "keyword_id")
 STATE_STATS = ("_timestamp", "created_at", "id", "view_count", "like_count", "comment_count")
+STATE_TYPES = {
+    "v": "struct<" + ",".join(f"{c}:{'bigint' if c == '_timestamp' else 'string'}" for c in STATE_VIDEO) + ">",
+    "s": "struct<_timestamp:bigint,created_at:string,id:string,view_count:bigint,like_count:bigint,comment_count:bigint>",
+    "t": "struct<_timestamp:bigint,relevant:boolean>"}
+
+
+def _state_fold() -> dict[str, Column]:
+    return {name: F.max(name) for name in STATE_TYPES}
 
 
 def state_contributions(videos: DataFrame | None, stats: DataFrame | None, topics: DataFrame | None,
@@ -128,11 +136,7 @@ def state_contributions(videos: DataFrame | None, stats: DataFrame | None, topic
     a maximum, so batches may arrive in any order, repeat or arrive late.
     """
     deny = default_denylist() if denylist is None else qualify_topics(denylist)
-    v_t = "struct<" + ",".join(f"{c}:{'bigint' if c == '_timestamp' else 'string'}" for c in STATE_VIDEO) + ">"
-    s_t = ("struct<_timestamp:bigint,created_at:string,id:string,view_count:bigint,"
-           "like_count:bigint,comment_count:bigint>")
-    t_t = "struct<_timestamp:bigint,relevant:boolean>"
-    nulls = {"v": F.lit(None).cast(v_t), "s": F.lit(None).cast(s_t), "t": F.lit(None).cast(t_t)}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in STATE_TYPES.items()}
     parts = []
     ok = F.col("video_id").isNotNull() & F.col("_timestamp").isNotNull()
     if videos is not None:
@@ -156,8 +160,7 @@ def state_contributions(videos: DataFrame | None, stats: DataFrame | None, topic
 
 def merge_state(contributions: DataFrame) -> DataFrame:
     """Fold contributions (or an old state plus new contributions) into one row per video."""
-    return contributions.groupBy("video_id").agg(F.max("v").alias("v"), F.max("s").alias("s"),
-                                                 F.max("t").alias("t"))
+    return contributions.groupBy("video_id").agg(*[column.alias(name) for name, column in _state_fold().items()])
 
 
 def state_view(state: DataFrame) -> DataFrame:
@@ -185,25 +188,23 @@ def video_current_state(spark: SparkSession, root: str,
     return state_view(merge_state(state_contributions(v, s, t, denylist)))
 
 
-def upsert_current_state(spark: SparkSession, state_dir: str, version: str,
-                         videos: DataFrame | None = None, stats: DataFrame | None = None,
-                         topics: DataFrame | None = None,
-                         denylist: Sequence[str] | None = None) -> str:
-    """Merge a batch of landings into the keyed state table and write a new version.
+def upsert_current_state(spark: SparkSession, state_dir: str, videos: DataFrame | None = None,
+                         stats: DataFrame | None = None, topics: DataFrame | None = None,
+                         denylist: Sequence[str] | None = None, buckets: int = 256) -> str | None:
+    """Merge a batch of landings into the keyed state table below ``state_dir``; return its version.
 
-    The state lives in ``state_dir/<version>`` folders of any name; the other
-    version completed last is read, the batch merged by the same maximum rule,
-    and the result written as ``version``.  Rerunning a batch, or applying an
-    older landing, leaves the state unchanged.  Returns the path written.
+    Only the hash buckets of the batch's videos are read and written anew.
+    Rerunning a batch, or applying an older landing, leaves the state unchanged.
+    Read it with ``stored_current_state``.
     """
-    batch = state_contributions(videos, stats, topics, denylist)
-    others = [os.path.join(state_dir, d) for d in files.child_names(spark, state_dir) if d != version]
-    completed = [(at, path) for path in others if (at := files.completed_at(spark, path)) is not None]
-    if completed:
-        batch = spark.read.parquet(max(completed)[1]).unionByName(batch)
-    target = os.path.join(state_dir, version)
-    merge_state(batch).write.mode("overwrite").parquet(target)
-    return target
+    return merge_rows(spark, state_dir, state_contributions(videos, stats, topics, denylist), "video_id",
+                      _state_fold(), buckets)
+
+
+def stored_current_state(spark: SparkSession, state_dir: str, version: str | None = None) -> DataFrame:
+    """Current-state rows of the table that ``upsert_current_state`` keeps, of its newest or a given version."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in STATE_TYPES.items())
+    return state_view(read_rows(spark, state_dir, f"video_id string, {columns}", version))
 
 
 # ------------------------------------------------------------ quality ----

@@ -100,14 +100,13 @@ def test_current_state_upserts_in_any_order_equal_the_one_shot_table(spark, sf00
                (None, s, None),
                (v.where("_timestamp % 3 <> 2"), None, t.where("_timestamp % 2 = 1")),
                (v.where("_timestamp % 3 = 0"), s.where("_timestamp % 5 = 0"), None)]
-    for i, (bv, bs, bt) in enumerate(reversed(batches)):
+    for bv, bs, bt in reversed(batches):
         history.upsert_current_state(
-            spark, state, f"v{i:03d}",
+            spark, state,
             videos=bv.select(*cols_v) if bv is not None else None,
             stats=bs.select(*cols_s) if bs is not None else None,
             topics=bt.select(*cols_t) if bt is not None else None)
-    latest = sorted(os.listdir(state))[-1]
-    got = history.state_view(spark.read.parquet(os.path.join(state, latest)))
+    got = history.stored_current_state(spark, state)
     want = history.video_current_state(spark, sf001)
     assert diff_results(got.toPandas(), want.toPandas()) is None
 
