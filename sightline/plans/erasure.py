@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.plans.assets import successful_fetches
 from sightline.plans.events import is_json_object, value_text
 from sightline.plans.metadata import unavailable_videos
-from sightline.session import checkpoint_root, scratch_path
+from sightline.session import checkpoint_root, scratch_path, ship_package
 from sightline.sources.tables import read_table, table_path
 
 # Tables whose rows each belong to one video.
@@ -20,22 +22,82 @@ VIDEO_TABLES = ("metadata_pages", "comment_pages", "image_fetches", "video_histo
 PAGE_KEY = ("request_id", "page_no", "fetched_at")
 
 
+def _skip(text: str, at: int, marks: str = " \t\r\n") -> int:
+    while text[at:at + 1] and text[at] in marks:
+        at += 1
+    return at
+
+
+def _shows(item: object, gone: set[str]) -> bool:
+    found = item.get("id") if isinstance(item, dict) else None
+    video = found.get("videoId") if isinstance(found, dict) else None
+    return (video if isinstance(video, str) else json.dumps(video)) in gone if video is not None else False
+
+
+def cut_items(payload: str, gone: set[str]) -> str:
+    """The text of a search payload without the items of the videos in ``gone``.
+
+    All other text stays as it is, so numbers keep their spelling.  Raises
+    ValueError when the payload is no JSON object.
+    """
+    value_at = json.JSONDecoder(strict=False).raw_decode
+    out, copied = [], 0
+    at = _skip(payload, 0)
+    if payload[at:at + 1] != "{":
+        raise ValueError("not a JSON object")
+    at = _skip(payload, at + 1)
+    while payload[at:at + 1] != "}":
+        name, at = value_at(payload, at)
+        at = _skip(payload, at, " \t\r\n:")
+        if name == "items" and payload[at:at + 1] == "[":
+            out.append(payload[copied:at + 1])
+            kept, at = [], _skip(payload, at + 1)
+            while payload[at:at + 1] != "]":
+                item, end = value_at(payload, at)
+                if not _shows(item, gone):
+                    kept.append(payload[at:end])
+                at = _skip(payload, end, " \t\r\n,")
+            out.append(",".join(kept))
+            copied, at = at, at + 1
+        else:
+            at = value_at(payload, at)[1]
+        at = _skip(payload, at, " \t\r\n,")
+    return "".join([*out, payload[copied:]])
+
+
+def _cut_all(payloads: pd.Series, gone: pd.Series) -> pd.Series:
+    def cut(payload, videos):
+        try:
+            return None if payload is None else cut_items(payload, set(videos))
+        except ValueError:
+            return None
+    return pd.Series([cut(p, g) for p, g in zip(payloads, gone, strict=True)], dtype=object)
+
+
 def _without_items(payload: Column, gone: Column) -> Column:
-    """A search payload without the items of the videos in ``gone``; all its other values stay."""
+    """``payload`` without the items of the videos in ``gone`` (null: nothing to cut, gives null).
+
+    Spark reads some texts that are not strict JSON, such as single-quoted ones;
+    those are written anew from their values.
+    """
     def kept(item: Column) -> Column:
         return ~F.coalesce(F.array_contains(gone, F.try_variant_get(item, "$.id.videoId", "string")), F.lit(False))
 
+    # Only payloads with something to cut travel to Python.
+    cut = F.pandas_udf(_cut_all, "string")(F.when(gone.isNotNull(), payload), gone)
     fields = F.from_json(payload, "map<string,variant>")
     items = F.filter(F.from_json(payload, "items array<variant>")["items"], kept)
-    return F.to_json(F.transform_values(
+    anew = F.to_json(F.transform_values(
         fields, lambda name, value: F.when(name == "items", F.parse_json(F.to_json(items))).otherwise(value)))
+    return F.when(gone.isNotNull(), F.coalesce(cut, anew))
 
 
 def _cleaned_search_pages(pages: DataFrame, gone: DataFrame) -> DataFrame:
-    found = F.from_json("payload", "items array<struct<id struct<videoId string>>>")["items"]["id"]["videoId"]
+    found = F.transform(F.from_json("payload", "items array<string>")["items"],
+                        lambda item: F.get_json_object(item, "$.id.videoId"))
     hits = pages.select(*PAGE_KEY, F.explode(found).alias("video_id")).join(gone, "video_id", "left_semi")
     per_page = hits.groupBy(*PAGE_KEY).agg(F.collect_set("video_id").alias("_gone"))
-    cut = F.when(F.col("_gone").isNull(), F.col("payload")).otherwise(_without_items(F.col("payload"), F.col("_gone")))
+    cut = F.coalesce(_without_items(F.col("payload"), F.col("_gone")), F.col("payload"))
     return pages.join(per_page, list(PAGE_KEY), "left").withColumn("payload", cut).select(*pages.columns)
 
 
@@ -84,6 +146,7 @@ def video_erasure(spark: SparkSession, root: str, video_ids: Iterable[str] | Dat
     to a new folder below the shared checkpoint folder.
     """
     checkpoint_root(spark)
+    ship_package(spark)
     if video_ids is None:
         video_ids = unavailable_videos(spark, root)
     elif not isinstance(video_ids, DataFrame):

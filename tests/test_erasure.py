@@ -8,6 +8,7 @@ import pytest
 from compare import data_dir
 
 from sightline.plans import erasure
+from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
 
@@ -70,3 +71,29 @@ def test_an_image_that_another_video_shows_stays(spark, tables):
     gone = spark.createDataFrame([("v1",)], "video_id string")
     left = {r[0] for r in erasure._cleaned_assets(stored, images, gone).collect()}
     assert left == {hashes["both"], "other"}
+
+# Made-up payloads: numbers spelled in several ways, items that are no objects, a copy of the items, single quotes.
+PAYLOADS = [
+    ('{"n": 1.0, "items": [{"id": {"videoId": "a"}}, {"id": {"videoId": "b"}, "x": 1e3}], "z": 1e3}',
+     '{"n": 1.0, "items": [{"id": {"videoId": "b"}, "x": 1e3}], "z": 1e3}'),
+    (' { "items" : [ {"id": {"videoId": "a"}} ] } ', ' { "items" : [] } '),
+    ('{"items":["7",null,{"id":"a"},{"id":{"videoId":"a"}}],"k":"],}"}', '{"items":["7",null,{"id":"a"}],"k":"],}"}'),
+    ('{"copy":[{"id":{"videoId":"a"}}],"items":[{"id":{"videoId":"a"}}]}', '{"copy":[{"id":{"videoId":"a"}}],"items":[]}'),
+    ("{'items':[{'id':{'videoId':'a'}}],'k':'v'}", '{"items":[],"k":"v"}'),
+    ('{"items":[{"id":{"videoId":"b"}}],"n":1.0}', '{"items":[{"id":{"videoId":"b"}}],"n":1.0}')]
+
+
+def test_other_values_of_a_cut_page_keep_their_spelling(spark, tables):
+    schema = "request_id string, page_no int, fetched_at string, payload string"
+    root = tables(search_pages=([(str(n), 1, "t", payload) for n, (payload, _) in enumerate(PAYLOADS)], schema))
+    gone = spark.createDataFrame([("a",)], "video_id string")
+    ship_package(spark)
+    cleaned = erasure._cleaned_search_pages(spark.read.parquet(f"{root}/search_pages.parquet"), gone)
+    got = {int(r["request_id"]): r["payload"] for r in cleaned.collect()}
+    assert got == {n: want for n, (_, want) in enumerate(PAYLOADS)}
+
+
+@pytest.mark.parametrize("payload", ["", "[]", "{", '{"items":[', '{"items":[1', '{"a"', "null"])
+def test_broken_payloads_end_in_an_error(payload):
+    with pytest.raises(ValueError):
+        erasure.cut_items(payload, {"a"})
