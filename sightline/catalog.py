@@ -21,6 +21,7 @@ from sightline.plans import (
     fetch,
     health,
     history,
+    keyword_periods,
     keywords,
     messages,
     metadata,
@@ -58,6 +59,7 @@ JOBS: dict[str, Job] = {
     "keyword_top_videos": history.keyword_top_videos,
     "keyword_yield": history.keyword_yield,
     "keyword_overlap": history.keyword_overlap,
+    "keyword_period_overlap": keyword_periods.keyword_period_overlap,
     "video_discovery": history.video_discovery,
     "channel_daily_reach": history.channel_daily_reach,
     "channel_keyword_reach": history.channel_keyword_reach,

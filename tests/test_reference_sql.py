@@ -19,7 +19,7 @@ from sightline.plans import digest_sql as dsql
 SQL_MODULES = ("sightline.plans.history_sql", "sightline.plans.digest_sql", "sightline.plans.search_sql",
                "sightline.plans.metadata_sql", "sightline.plans.comments_sql",
                "sightline.plans.events_sql", "sightline.plans.health_sql",
-               "sightline.plans.keywords_sql", "sightline.plans.collection_sql",
+               "sightline.plans.keyword_periods_sql", "sightline.plans.keywords_sql", "sightline.plans.collection_sql",
                "sightline.streaming.jobs_sql")
 HELPERS = {"DENYLIST_SQL", "COERCE_SQL", "LANGUAGE_SQL", "RELEVANT_SQL", "STATISTICS_OK"}
 
