@@ -57,6 +57,7 @@ HISTORY_EXAMPLES = {
     "video_discovery": ({}, "video_id sightings keywords discovery_lag_s", [
         ("a", 2, 2, 3600), ("b", 1, 1, 3600), ("c", 1, 1, 90_000)]),
     "channel_daily_reach": ({}, "channel_id day videos sightings keywords", [("ch", D15, 2, 2, 1), ("ch", D16, 2, 2, 1)]),
+    "channel_keyword_reach": ({}, "channel_id keywords runs", [("ch", 2, 2)]),
     "digest_day_over_day": ({"denylist": ["Other"]}, "digest_date video_id status rank previous_rank", [
         (D16, "a", "stayed", 1, 1), (D16, "b", "dropped", None, 2)]),
     "digest_topic_mix": ({"denylist": ["Other"]}, "digest_date topic rows share", [
