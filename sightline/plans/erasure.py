@@ -21,6 +21,21 @@ VIDEO_TABLES = ("metadata_pages", "comment_pages", "image_fetches", "video_histo
                 "topic_history")
 PAGE_KEY = ("request_id", "page_no", "fetched_at")
 
+# Rows of so many characters as JSON take up to some 150 MB in a join's hash table.
+BROADCAST_CHARS = 32_000_000
+
+
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, checkpointed and, if they fit in memory, broadcast in every join.
+
+    Stored tables are then cleaned where they are read.  Spark alone judges the
+    size of ``rows`` by the tables that they come from, and shuffles all
+    payloads and images to find a few videos.
+    """
+    rows = rows.checkpoint()
+    chars = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if chars <= BROADCAST_CHARS else rows
+
 
 def _skip(text: str, at: int, marks: str = " \t\r\n") -> int:
     while text[at:at + 1] and text[at] in marks:
@@ -96,7 +111,7 @@ def _cleaned_search_pages(pages: DataFrame, gone: DataFrame) -> DataFrame:
     found = F.transform(F.from_json("payload", "items array<string>")["items"],
                         lambda item: F.get_json_object(item, "$.id.videoId"))
     hits = pages.select(*PAGE_KEY, F.explode(found).alias("video_id")).join(gone, "video_id", "left_semi")
-    per_page = hits.groupBy(*PAGE_KEY).agg(F.collect_set("video_id").alias("_gone"))
+    per_page = _broadcast_if_small(hits.groupBy(*PAGE_KEY).agg(F.collect_set("video_id").alias("_gone")))
     cut = F.coalesce(_without_items(F.col("payload"), F.col("_gone")), F.col("payload"))
     return pages.join(per_page, list(PAGE_KEY), "left").withColumn("payload", cut).select(*pages.columns)
 
@@ -151,7 +166,7 @@ def video_erasure(spark: SparkSession, root: str, video_ids: Iterable[str] | Dat
         video_ids = unavailable_videos(spark, root)
     elif not isinstance(video_ids, DataFrame):
         video_ids = spark.createDataFrame([(v,) for v in video_ids], "video_id string")
-    gone = video_ids.select("video_id").distinct().checkpoint()
+    gone = _broadcast_if_small(video_ids.select("video_id").distinct())
     out_dir = out_dir or scratch_path(spark, "erasure", uuid.uuid4().hex)
     report = []
     for name, table in cleaned_tables(spark, root, gone).items():

@@ -8,6 +8,7 @@ import pytest
 from compare import data_dir
 
 from sightline.plans import erasure
+from sightline.plans.assets import FETCH_COLUMNS
 from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
@@ -72,6 +73,39 @@ def test_an_image_that_another_video_shows_stays(spark, tables):
     left = {r[0] for r in erasure._cleaned_assets(stored, images, gone).collect()}
     assert left == {hashes["both"], "other"}
 
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_tables_are_cleaned_where_they_are_read(spark, tables, tmp_path, monkeypatch, fits):
+    """Shuffled rows would come back in another order."""
+    videos = [f"v{n * 37 % 100}" for n in range(100)]
+    rows = {name: ([(v,) for v in videos], "video_id string") for name in erasure.VIDEO_TABLES}
+    fetches = ", ".join(f"{c} {'int' if c == 'status' else 'string'}" for c in FETCH_COLUMNS)
+    rows["image_fetches"] = ([tuple({"video_id": v, "status": 200}.get(c, "x") for c in FETCH_COLUMNS) + (bytearray(v.encode()),)
+                              for v in videos], f"{fetches}, content binary")
+    rows["video_events"] = ([(json.dumps({"video_id": v}),) for v in videos], "value string")
+    rows["search_pages"] = ([(v, 1, "t", json.dumps({"items": [{"id": {"videoId": v}}]})) for v in videos],
+                            "request_id string, page_no int, fetched_at string, payload string")
+    rows["stored_assets"] = ([("other",)], "image_hash string")
+    root, out = tables(**rows), str(tmp_path / "out")
+    # Spark takes the erased videos for many, as it does when they come from large tables.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not fits:
+        monkeypatch.setattr(erasure, "BROADCAST_CHARS", 0)
+    try:
+        erasure.video_erasure(spark, root, ["v3", "v50"], out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+    left = {name: [r["video_id"] for r in read_table(spark, out, name).collect()] for name in erasure.VIDEO_TABLES}
+    left["video_events"] = [event_video(r["value"]) for r in read_table(spark, out, "video_events").collect()]
+    pages = [(r["request_id"], len(items_of(r["payload"]))) for r in read_table(spark, out, "search_pages").collect()]
+    kept = [v for v in videos if v not in ("v3", "v50")]
+    in_order = list if fits else sorted
+    assert {name: in_order(found) for name, found in left.items()} == dict.fromkeys(left, in_order(kept))
+    assert in_order(pages) == in_order((v, int(v in kept)) for v in videos)
+
+
 # Made-up payloads: numbers spelled in several ways, items that are no objects, a copy of the items, single quotes.
 PAYLOADS = [
     ('{"n": 1.0, "items": [{"id": {"videoId": "a"}}, {"id": {"videoId": "b"}, "x": 1e3}], "z": 1e3}',
